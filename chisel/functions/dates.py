@@ -51,3 +51,14 @@ def in_period(col: Column | str, start: dt.date, end: dt.date, kind: str) -> Col
 def year_bounds(first: int, last: int | None = None) -> tuple[dt.date, dt.date]:
     """First day of ``first`` and first day after ``last`` (default ``first``)."""
     return dt.date(first, 1, 1), dt.date((last or first) + 1, 1, 1)
+
+
+def parse_timestamp(text: Column | str, fmt: str) -> Column:
+    """A timestamp parsed from text such as ``2020/09/17_10:30`` with ``yyyy/MM/dd_HH:mm``; NULL if it does not parse."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.try_to_timestamp(col, F.lit(fmt))
+
+
+def parse_date(text: Column | str, fmt: str) -> Column:
+    """A date parsed from text such as ``20200716`` with ``yyyyMMdd``; NULL if it does not parse."""
+    return F.to_date(parse_timestamp(text, fmt))

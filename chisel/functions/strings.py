@@ -35,3 +35,8 @@ def url_host(url: Column) -> Column:
     return F.when(
         F.instr(url, "://") > 0, F.lower(F.regexp_extract(url, "://([^/?#:]*)", 1))
     )
+
+
+def split_fields(line: Column, schema: str, sep: str = ",") -> Column:
+    """Positional fields of a delimited line as a struct typed by ``schema``; bad fields become NULL."""
+    return F.from_csv(line, schema, {"sep": sep, "mode": "PERMISSIVE"})

@@ -36,3 +36,8 @@ def sliding_aggregate(stream: DataFrame, ts: str, length: str, slide: str, *aggs
     if lateness:
         stream = stream.withWatermark(ts, lateness)
     return stream.groupBy(F.window(ts, length, slide).alias("w"), *keys).agg(*aggs)
+
+
+def sliding_rows(stream: DataFrame, ts: str, length: str, slide: str) -> DataFrame:
+    """Each row once per sliding window holding it, with the window as ``window``."""
+    return stream.withColumn("window", F.window(ts, length, slide))
