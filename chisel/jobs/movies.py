@@ -20,7 +20,7 @@ def load_views(spark: SparkSession, views: DataFrame, movies: DataFrame, table:
     """
     good, bad = plans.classify_views(views, movies)
     bad.write.mode("overwrite").parquet(quarantine)
-    write_partitioned(good, table, ["year"])
+    write_partitioned(good, table, ["year"], spread_by=["user_id", "start_ts"])
     return spark.read.schema(SCHEMAS["views"] + ", year int").parquet(table)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chisel.plans import patches as plans
+from chisel.sources.sinks import write_partitioned
 from chisel.sources.tables import Tables
 from chisel.workspace import fresh_dir
 
@@ -35,9 +36,9 @@ def merge_installs(
     # are materialised in the shared folder first.
     staged = fresh_dir(spark, "install_batches")
     fresh.withColumn("year", F.year("applied")).write.parquet(staged)
-    spark.read.schema(INSTALLS_SCHEMA).parquet(staged).repartitionByRange("year").write.mode("append").partitionBy(
-        "year"
-    ).parquet(table)
+    write_partitioned(
+        spark.read.schema(INSTALLS_SCHEMA).parquet(staged), table, ["year"], spread_by=["server_id", "patch_id"], mode="append"
+    )
     return spark.read.schema(INSTALLS_SCHEMA).parquet(table).select("server_id", "patch_id", "applied")
 
 

@@ -238,7 +238,7 @@ def load_readings(spark: SparkSession, source: DataFrame, table: str, quarantine
     """
     good, bad = plans.clean_readings(source)
     bad.write.mode("overwrite").parquet(quarantine)
-    write_partitioned(good, table, ["day"])
+    write_partitioned(good, table, ["day"], spread_by=["sensor_id", "ts"])
     return spark.read.schema(
         "sensor_id string, zone string, ts timestamp, pm10 double, temperature double, day date"
     ).parquet(table).select("sensor_id", "zone", "ts", "day", "pm10", "temperature")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chisel.workspace import shared_root
+
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -60,14 +62,21 @@ def top_group(df: DataFrame, keys: Sequence[str], measure: str, ties: bool) -> D
     return df.orderBy(F.col(measure).desc(), *[F.col(k).asc() for k in keys]).limit(1)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position", materialize: bool = True) -> DataFrame:
     """Number all rows 1..N in ``order``, which must be a total order.
 
     The rows are range-partitioned on the order and sorted within each
     partition; each row's index inside its partition plus the row count of the
     partitions before it gives its position.  The per-partition counts form a
     table with one row per partition, which is what gets broadcast.
+
+    With ``materialize`` the input is first checkpointed to the shared
+    checkpoint folder (this runs a job), so the range sampling and both
+    branches read it once computed instead of recomputing it.
     """
+    if materialize:
+        shared_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)

@@ -59,10 +59,11 @@ def encode_words(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc_id",
     A word missing from the dictionary becomes a NULL element; NULL text gives
     an empty array.  Rows are matched back by ``id_col``, which must be unique.
     """
-    tokens = docs.select(id_col, F.posexplode(words(text)).alias("pos", "word"))
-    coded = tokens.join(dictionary.select("word", "id"), "word", "left")
-    seqs = coded.groupBy(id_col).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("pos", "id"))), lambda s: s["id"]).alias("codes")
+    # A row without words still yields one token row (NULL position), so it keeps its place.
+    tokens = docs.select(id_col, F.posexplode_outer(words(text)).alias("pos", "word"))
+    coded = tokens.join(dictionary.select("word", F.col("id").cast("bigint").alias("id")), "word", "left")
+    return coded.groupBy(id_col).agg(
+        F.transform(
+            F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "id")))), lambda s: s["id"]
+        ).alias("codes")
     )
-    empty = F.array().cast("array<bigint>")
-    return docs.select(id_col).join(seqs, id_col, "left").select(id_col, F.coalesce("codes", empty).alias("codes"))

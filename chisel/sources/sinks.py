@@ -41,11 +41,17 @@ def write_binned(
 
 
 def write_partitioned(
-    df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "overwrite"
+    df: DataFrame,
+    path: str,
+    partition_cols: Sequence[str],
+    spread_by: Sequence[str] = (),
+    mode: str = "overwrite",
 ) -> None:
     """Write a Parquet table partitioned by ``partition_cols``.
 
-    Rows are first range-partitioned on the partition columns, so each task
-    writes few folders and no folder is written by every task.
+    Rows are first range-partitioned on the partition columns followed by
+    ``spread_by``: each task then writes one or two folders, and a large
+    folder (a busy day) is split over as many tasks as its size needs instead
+    of landing in one.
     """
-    df.repartitionByRange(*partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    df.repartitionByRange(*partition_cols, *spread_by).write.mode(mode).partitionBy(*partition_cols).parquet(path)

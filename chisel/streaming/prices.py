@@ -56,12 +56,13 @@ LAST_PRICE_SCHEMA = "stock_id string, last_ts timestamp, last_price double, n_up
 _STATE_SCHEMA = "last_us long, last_price double, n_updates long, recent array<long>"
 
 
-def last_price_state(ticks: DataFrame, memory: str = "1 hour") -> DataFrame:
+def last_price_state(ticks: DataFrame, memory: str = "15 minutes") -> DataFrame:
     """Per stock: the latest tick by event time, its price, and the number of distinct tick times.
 
     The state keeps the latest time and price and the tick times of the last
     ``memory`` before it, so a late repeat of a known time is not counted
-    twice and a late tick never replaces a newer one.  Among ticks sharing the
+    twice and a late tick never replaces a newer one; ``memory`` should cover
+    the lateness the source allows, and bounds the state per stock.  Among ticks sharing the
     latest time, the largest price is kept.
     """
     horizon = int(pd.Timedelta(memory).total_seconds() * 1_000_000)
