@@ -39,8 +39,11 @@ def increasing_windows(
 ) -> DataFrame:
     """Windows of ``n`` readings exactly one step apart with strictly rising values.
 
-    Expects at most one row per key and ``ts``.  Output: ``keys``, ``start_ts``
-    and ``v1 .. vn``.  A missing step or an equal value disqualifies a window.
+    Several rows of one key and ``ts`` count as one reading with their largest
+    non-NULL value.  Output: ``keys``, ``start_ts`` and ``v1 .. vn``.  A missing
+    step or an equal value disqualifies a window.  The rows are shuffled once,
+    by key and bucket; the reduction per time and the window both run on
+    that partitioning.
     """
     step = step_seconds * 1_000_000
     bucket = bucket_seconds * 1_000_000
@@ -49,7 +52,13 @@ def increasing_windows(
     home = F.floor(micros / F.lit(bucket))
     # A row near the start of its bucket also closes windows begun in the previous one.
     buckets = F.when(micros - home * F.lit(bucket) < F.lit(span), F.array(home, home - 1)).otherwise(F.array(home))
-    spread = df.select(*keys, ts, value, micros.alias("_us"), home.alias("_home"), F.explode(buckets).alias("_bucket"))
+    spread = (
+        df.where(F.col(value).isNotNull())
+        .select(*keys, ts, value, micros.alias("_us"), home.alias("_home"), F.explode(buckets).alias("_bucket"))
+        .repartition(*keys, "_bucket")
+        .groupBy(*keys, "_bucket", "_us", "_home", ts)
+        .agg(F.max(value).alias(value))
+    )
     w = Window.partitionBy(*keys, "_bucket").orderBy("_us")
     cols = [F.col(value).alias("v1")]
     ok = F.col("_home") == F.col("_bucket")

@@ -132,10 +132,9 @@ def daily_max_temperature(readings: DataFrame) -> DataFrame:
 def rising_pm10_windows(readings: DataFrame, n: int = 3, step_seconds: int = 60) -> DataFrame:
     """Windows of ``n`` one-step-apart readings of a sensor with strictly rising PM10.
 
-    Each (sensor, ts) first keeps its largest PM10.
+    Each (sensor, ts) keeps its largest PM10.
     """
-    one = readings.where(F.col("pm10").isNotNull()).groupBy("sensor_id", "ts").agg(F.max("pm10").alias("pm10"))
-    return increasing_windows(one, ["sensor_id"], "ts", "pm10", n=n, step_seconds=step_seconds)
+    return increasing_windows(readings, ["sensor_id"], "ts", "pm10", n=n, step_seconds=step_seconds)
 
 
 def zone_pm10_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
