@@ -18,7 +18,7 @@ WHITESPACE = "[ \\t\\n\\r\\f\\x0B]+"
 def pieces(text: Column | str) -> Column:
     """The non-empty pieces of ``text`` between runs of white space, case kept."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.filter(F.split(col, WHITESPACE), lambda p: p != F.lit(""))
+    return F.array_remove(F.split(col, WHITESPACE), "")
 
 
 def words(text: Column | str) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chisel.operators.aggregate import collect_arrays
+
 
 def _split(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = turns.select("conv_id", "turn", "role", "text").distinct()
@@ -33,15 +35,13 @@ def question_answer_lists(turns: DataFrame) -> DataFrame:
     rows = turns.select("conv_id", "turn", "role", "text").distinct()
     is_q = F.col("turn") == 0
     is_a = (F.col("role") == "assistant") & (F.col("turn") > 0)
-    return (
-        rows.where(is_q | is_a)
-        .groupBy(F.col("conv_id").alias("question_id"))
-        .agg(
-            F.transform(
-                F.sort_array(F.collect_list(F.when(is_q, F.struct(F.col("text").alias("t"))))), lambda s: s["t"]
-            ).alias("questions"),
-            F.transform(
-                F.sort_array(F.collect_list(F.when(is_a, F.struct("turn", F.col("text").alias("t"))))), lambda s: s["t"]
-            ).alias("answers"),
-        )
+    return collect_arrays(
+        rows.where(is_q | is_a).withColumnRenamed("conv_id", "question_id"),
+        ["question_id"],
+        F.transform(
+            F.sort_array(F.collect_list(F.when(is_q, F.struct(F.col("text").alias("t"))))), lambda s: s["t"]
+        ).alias("questions"),
+        F.transform(
+            F.sort_array(F.collect_list(F.when(is_a, F.struct("turn", F.col("text").alias("t"))))), lambda s: s["t"]
+        ).alias("answers"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chisel.functions import format_result, utc_date
-from chisel.operators.aggregate import group_summary, numeric_stats
+from chisel.operators.aggregate import collect_arrays, group_summary, numeric_stats
 from chisel.operators.ordering import bottom_k, number_rows, rows_at_max, top_k
 from chisel.operators.sequence import increasing_windows
 
@@ -36,7 +36,7 @@ def frequent_exceeders(readings: DataFrame, limit: float = 50.0, min_count: int
 def exceedance_dates(readings: DataFrame, limit: float = 50.0) -> DataFrame:
     """Per zone, the ascending dates of its exceedances, one element per sensor and date."""
     days = exceeding(readings, limit).select("zone", "sensor_id", utc_date("ts").alias("day")).distinct()
-    return days.groupBy("zone").agg(F.sort_array(F.collect_list("day")).alias("dates"))
+    return collect_arrays(days, ["zone"], F.sort_array(F.collect_list("day")).alias("dates"))
 
 
 def sensor_pm10_summary(readings: DataFrame) -> DataFrame:

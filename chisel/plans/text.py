@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chisel.functions import pieces, words
+from chisel.operators.aggregate import collect_arrays
 from chisel.operators.ordering import number_rows
 
 # Stop words removed by default, compared after lower-casing.
@@ -33,7 +34,7 @@ def inverted_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     pairs = docs.select(id_col, F.explode(F.array_distinct(words(text))).alias("word"))
     if skip:
         pairs = pairs.where(~F.col("word").isin([s.lower() for s in skip]))
-    return pairs.groupBy("word").agg(F.sort_array(F.collect_set(id_col)).alias(f"{id_col}s"))
+    return collect_arrays(pairs, ["word"], F.sort_array(F.collect_set(id_col)).alias(f"{id_col}s"))
 
 
 def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -62,8 +63,10 @@ def encode_words(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc_id",
     # A row without words still yields one token row (NULL position), so it keeps its place.
     tokens = docs.select(id_col, F.posexplode_outer(words(text)).alias("pos", "word"))
     coded = tokens.join(dictionary.select("word", F.col("id").cast("bigint").alias("id")), "word", "left")
-    return coded.groupBy(id_col).agg(
+    return collect_arrays(
+        coded,
+        [id_col],
         F.transform(
             F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "id")))), lambda s: s["id"]
-        ).alias("codes")
+        ).alias("codes"),
     )
