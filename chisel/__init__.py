@@ -13,4 +13,12 @@ Nothing here creates a SparkSession or collects data to the driver unless a
 function says so.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions given to pandas UDFs travel to the Python workers by value, so the
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming", "jobs"]

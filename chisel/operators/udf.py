@@ -57,17 +57,33 @@ def apply_group_function(
     merge: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
     partial_schema: StructType | str | None = None,
     split_by: Column | None = None,
+    bundle_by: Column | None = None,
 ) -> DataFrame:
     """Apply caller logic to all rows of each group.
 
     Without ``merge`` each group is handed whole to ``fn`` in one task, so the
-    caller must choose keys whose groups are bounded in size.  With ``merge``
-    the logic is associative: ``fn`` first runs on slices of each group cut by
-    ``split_by`` (``partial_schema`` describes its output), and ``merge`` then
-    combines the partial rows of each group, which keeps hot groups spread.
+    caller must choose keys whose groups are bounded in size.  Many small
+    groups can travel together: ``bundle_by``, a coarser key that the group
+    keys determine (such as the month of a day), sends each bundle to one
+    pandas call, where ``fn`` still runs once per group.
+
+    With ``merge`` the logic is associative: ``fn`` first runs on slices of
+    each group cut by ``split_by`` (``partial_schema`` describes its output),
+    and ``merge`` then combines the partial rows of each group, which keeps
+    hot groups spread.
     """
-    if merge is None:
+    if merge is None and bundle_by is None:
         return df.groupBy(*keys).applyInPandas(fn, schema)
+    if merge is None:
+        names = list(keys)
+        cols = df.columns
+
+        def run_bundle(pdf: pd.DataFrame) -> pd.DataFrame:
+            rows = pdf[cols]
+            parts = [fn(group) for _, group in rows.groupby(names, sort=False, dropna=False)]
+            return pd.concat(parts, ignore_index=True)
+
+        return df.withColumn("_bundle", bundle_by).groupBy("_bundle").applyInPandas(run_bundle, schema)
     if split_by is None or partial_schema is None:
         raise ValueError("an associative group function needs split_by and partial_schema")
     partial = df.withColumn("_slice", split_by).groupBy(*keys, "_slice").applyInPandas(fn, partial_schema)

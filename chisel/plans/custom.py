@@ -39,11 +39,18 @@ def _daily_spread(pdf: pd.DataFrame) -> pd.DataFrame:
 def daily_pm10_spread(readings: DataFrame) -> DataFrame:
     """Per sensor and UTC day: non-NULL PM10 count and interquartile range (linear interpolation).
 
-    A day of one sensor is a bounded group, so the whole group may go to one
-    pandas call however many days or sensors there are.
+    A day of one sensor is a bounded group; the days of one sensor and month
+    travel to the workers together, which keeps the number of pandas calls low
+    while every bundle stays bounded by one month of one sensor.
     """
     rows = readings.select("sensor_id", utc_date("ts").alias("day"), "pm10")
-    return apply_group_function(rows, ["sensor_id", "day"], _daily_spread, "sensor_id string, day date, n long, iqr_pm10 double")
+    return apply_group_function(
+        rows,
+        ["sensor_id", "day"],
+        _daily_spread,
+        "sensor_id string, day date, n long, iqr_pm10 double",
+        bundle_by=F.struct("sensor_id", F.trunc("day", "month")),
+    )
 
 
 def _sentence_rows(batch: pd.DataFrame, pattern: re.Pattern) -> pd.DataFrame:
