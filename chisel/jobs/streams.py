@@ -21,6 +21,13 @@ from chisel.workspace import fresh_dir
 # First instant of the quote stream; earlier ticks form the price history.
 QUOTE_CUTOFF = dt.datetime(2024, 6, 6, tzinfo=dt.timezone.utc)
 
+# Watermark delays: the lateness each source is known to have (readings 3 days,
+# station reports 15 minutes, ticks 10 minutes), with a margin, since a
+# watermark trails the newest time of the previous micro-batch.
+ZONE_LATENESS = "4 days"
+STATION_LATENESS = "20 minutes"
+QUOTE_LATENESS = "15 minutes"
+
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return file_stream(spark, tables_dir, SCHEMAS[name], glob=f"{name}.parquet")
@@ -34,7 +41,7 @@ def _changelog_job(spark: SparkSession, label: str, stream: DataFrame, keys: lis
 
 def stream_zone_pm10_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily PM10 count, mean and maximum per zone, readings up to three days late included."""
-    stream = totals.zone_pm10_daily(_stream(spark, tables_dir, "sensor_readings"), "3 days")
+    stream = totals.zone_pm10_daily(_stream(spark, tables_dir, "sensor_readings"), ZONE_LATENESS)
     return _changelog_job(
         spark, "zone_pm10_daily", stream, ["window_start", "zone"],
         "window_start timestamp, zone string, n bigint, mean_pm10 double, max_pm10 double",
@@ -69,7 +76,7 @@ FROM station_status, range(4) r(k)
 
 def station_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports per one-hour window sliding every 15 minutes."""
-    stream = stations.report_counts(_stream(spark, tables_dir, "station_status"))
+    stream = stations.report_counts(_stream(spark, tables_dir, "station_status"), lateness=STATION_LATENESS)
     return _changelog_job(
         spark, "station_report_counts", stream, ["window_start"],
         "window_start timestamp, window_end timestamp, n bigint",
@@ -83,7 +90,7 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n
 
 def station_occupancy_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station: reports, mean and least free slots per sliding hour."""
-    stream = stations.occupancy_sliding(_stream(spark, tables_dir, "station_status"))
+    stream = stations.occupancy_sliding(_stream(spark, tables_dir, "station_status"), lateness=STATION_LATENESS)
     return _changelog_job(
         spark, "station_occupancy_sliding", stream, ["window_start", "station_id"],
         "window_start timestamp, station_id bigint, n bigint, mean_free double, min_free int",
@@ -98,7 +105,7 @@ FROM ({_QUARTER_STARTS}) GROUP BY 1, 2
 
 def price_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stocks varying by more than 0.5 % within a 30-second window."""
-    stream = prices.price_swings(_stream(spark, tables_dir, "stock_quotes"), "30 seconds", 0.5)
+    stream = prices.price_swings(_stream(spark, tables_dir, "stock_quotes"), "30 seconds", 0.5, QUOTE_LATENESS)
     return _changelog_job(
         spark, "price_swings", stream, ["window_start", "stock_id"],
         "window_start timestamp, stock_id string, variation_pct double",
@@ -121,7 +128,7 @@ def price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices.price_ranges(quotes.where(F.col("ts") < F.lit(QUOTE_CUTOFF))).write.parquet(f"{base}/ranges")
     ranges = spark.read.schema("stock_id string, lo double, hi double").parquet(f"{base}/ranges")
     ticks = _stream(spark, tables_dir, "stock_quotes").where(F.col("ts") >= F.lit(QUOTE_CUTOFF))
-    finish(write_changelog(prices.price_anomalies(ticks, ranges, "60 seconds"), f"{base}/out", f"{base}/checkpoint"))
+    finish(write_changelog(prices.price_anomalies(ticks, ranges, "60 seconds", QUOTE_LATENESS), f"{base}/out", f"{base}/checkpoint"))
     return read_changelog(spark, f"{base}/out", ["window_start", "stock_id"], "window_start timestamp, stock_id string")
 
 
@@ -151,7 +158,7 @@ FROM stock_quotes GROUP BY stock_id
 
 def last_price_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest price per stock by event time, with the number of distinct tick times."""
-    stream = prices.last_price_state(_stream(spark, tables_dir, "stock_quotes"))
+    stream = prices.last_price_state(_stream(spark, tables_dir, "stock_quotes"), QUOTE_LATENESS)
     return _changelog_job(spark, "last_price_state", stream, ["stock_id"], prices.LAST_PRICE_SCHEMA)
 
 
@@ -239,7 +246,7 @@ def stream_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty = _stream(spark, tables_dir, "station_status").where(F.col("used_slots") == 0).select(
         "station_id", F.col("ts").alias("empty_ts")
     )
-    joined = combine.stream_window_join(full, empty, ["station_id"], "full_ts", "empty_ts", "1 hour", "15 minutes")
+    joined = combine.stream_window_join(full, empty, ["station_id"], "full_ts", "empty_ts", "1 hour", STATION_LATENESS)
     finish(write_append(joined, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.schema("station_id bigint, window_start timestamp, full_ts timestamp, empty_ts timestamp").parquet(f"{base}/out")
 
@@ -257,7 +264,7 @@ def stream_window_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and hour, the free-slot readings and the used-slot readings as two lists."""
     free = _stream(spark, tables_dir, "station_status").select("station_id", "ts", "free_slots")
     used = _stream(spark, tables_dir, "station_status").select("station_id", "ts", "used_slots")
-    stream = combine.stream_window_cogroup(free, used, ["station_id"], "ts", "1 hour", "free_slots", "used_slots", "15 minutes")
+    stream = combine.stream_window_cogroup(free, used, ["station_id"], "ts", "1 hour", "free_slots", "used_slots", STATION_LATENESS)
     return _changelog_job(
         spark, "stream_window_cogroup", stream, ["window_start", "station_id"],
         "window_start timestamp, station_id bigint, free_slots_a array<string>, used_slots_b array<string>",

@@ -73,7 +73,7 @@ def apply_group_function(
     hot groups spread.
     """
     if merge is None and bundle_by is None:
-        return df.groupBy(*keys).applyInPandas(fn, schema)
+        return _spread(df, *keys).groupBy(*keys).applyInPandas(fn, schema)
     if merge is None:
         names = list(keys)
         cols = df.columns
@@ -83,11 +83,24 @@ def apply_group_function(
             parts = [fn(group) for _, group in rows.groupby(names, sort=False, dropna=False)]
             return pd.concat(parts, ignore_index=True)
 
-        return df.withColumn("_bundle", bundle_by).groupBy("_bundle").applyInPandas(run_bundle, schema)
+        bundled = _spread(df.withColumn("_bundle", bundle_by), "_bundle")
+        return bundled.groupBy("_bundle").applyInPandas(run_bundle, schema)
     if split_by is None or partial_schema is None:
         raise ValueError("an associative group function needs split_by and partial_schema")
-    partial = df.withColumn("_slice", split_by).groupBy(*keys, "_slice").applyInPandas(fn, partial_schema)
-    return partial.groupBy(*keys).applyInPandas(merge, schema)
+    sliced = _spread(df.withColumn("_slice", split_by), *keys, "_slice")
+    partial = sliced.groupBy(*keys, "_slice").applyInPandas(fn, partial_schema)
+    return _spread(partial, *keys).groupBy(*keys).applyInPandas(merge, schema)
+
+
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows for a pandas step over the session's shuffle partition count.
+
+    Python work is bound by CPU, not bytes, so its input is not coalesced by
+    size into a few partitions; the grouping that follows reuses this
+    partitioning without another shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
 
 
 def apply_table_function(
