@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from chisel.operators.relational import difference, remove_matching
 from chisel.operators.sequence import consecutive_runs, increasing_windows
