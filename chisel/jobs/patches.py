@@ -19,29 +19,29 @@ def merge_installs(
     """Upsert a batch of installations into ``table``, keyed by server, patch and date.
 
     Bad rows are appended to ``quarantine`` with a reason; good rows not yet in
-    the table are appended to it, partitioned by year of ``applied``.  Merging
-    a batch that is already in the table adds nothing.  Returns the table.
+    the table are appended to it, partitioned by year of ``applied``.  The
+    anti join also matches on the partition column, so only the table's years
+    that the batch touches need to be read.  The table's file listing is fixed
+    when the merge is planned, so appending to the table it reads is safe, and
+    merging a batch that is already in the table adds nothing.  Returns the table.
     """
     good, bad = plans.validate_installs(batch, patches, servers)
     bad.write.mode("append").parquet(quarantine)
-    try:
+    keyed = good.withColumn("year", F.year("applied"))
+    if _exists(spark, table):
         current = spark.read.schema(INSTALLS_SCHEMA).parquet(table)
-        current.schema  # resolves the files now, so a missing table is caught here
-        fresh = plans.new_installs(good, current)
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        fresh = good
-    # The anti join reads the table that the write appends to, so the new rows
-    # are materialised in the shared folder first.
-    staged = fresh_dir(spark, "install_batches")
-    fresh.withColumn("year", F.year("applied")).write.parquet(staged)
-    write_partitioned(
-        spark.read.schema(INSTALLS_SCHEMA).parquet(staged), table, ["year"], spread_by=["server_id", "patch_id"], mode="append"
-    )
+        keyed = keyed.join(current, ["year", "server_id", "patch_id", "applied"], "left_anti")
+    write_partitioned(keyed, table, ["year"], spread_by=["server_id", "patch_id"], mode="append")
     return spark.read.schema(INSTALLS_SCHEMA).parquet(table).select("server_id", "patch_id", "applied")
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def patch_installs_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all stored installations into an empty installation table."""
     t = Tables(spark, tables_dir)

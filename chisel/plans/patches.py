@@ -40,11 +40,6 @@ def validate_installs(batch: DataFrame, patches: DataFrame, servers: DataFrame)
     return good, bad
 
 
-def new_installs(good: DataFrame, target: DataFrame) -> DataFrame:
-    """Good rows not yet in ``target``, keyed by server, patch and date."""
-    return good.join(target.select("server_id", "patch_id", "applied"), ["server_id", "patch_id", "applied"], "left_anti")
-
-
 def growing_patch_apps(patches: DataFrame, year: int = 2018) -> DataFrame:
     """Applications with more patches released in ``year`` than in the year before."""
     y = F.year("released")
