@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chisel.plans import patches as plans
 from chisel.sources.sinks import write_partitioned
 from chisel.sources.tables import Tables
-from chisel.workspace import fresh_dir
+from chisel.workspace import fresh_dir, path_exists
 
 INSTALLS_SCHEMA = "server_id bigint, patch_id bigint, applied date, year int"
 
@@ -28,20 +28,13 @@ def merge_installs(
     good, bad = plans.validate_installs(batch, patches, servers)
     bad.write.mode("append").parquet(quarantine)
     keyed = good.withColumn("year", F.year("applied"))
-    if _exists(spark, table):
+    if path_exists(spark, table):
         current = spark.read.schema(INSTALLS_SCHEMA).parquet(table)
         keyed = keyed.join(current, ["year", "server_id", "patch_id", "applied"], "left_anti")
     write_partitioned(keyed, table, ["year"], spread_by=["server_id", "patch_id"], mode="append")
     return spark.read.schema(INSTALLS_SCHEMA).parquet(table).select("server_id", "patch_id", "applied")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists in its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def patch_installs_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all stored installations into an empty installation table."""
     t = Tables(spark, tables_dir)

@@ -1,9 +1,10 @@
 """Streaming jobs: each reads its table's folder as a file stream and runs until the input is used up.
 
-Every job keeps its checkpoint and output below the shared folder, and returns
+Every job keeps its checkpoint and output below ``base``, a fresh folder
+under the shared checkpoint folder unless the caller names one, and returns
 the final content of its output table, read back as a static DataFrame.
-Started without the ``availableNow`` trigger the same queries run
-continuously; restarted on the same checkpoint they resume where they stopped.
+Calling a job again with the same ``base`` resumes from its checkpoint and
+processes only files that arrived since.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from chisel.sources.tables import SCHEMAS, Tables
 from chisel.streaming import combine, prices, stations, totals
 from chisel.streaming.runner import file_stream, finish, read_changelog, write_append, write_batches, write_changelog
-from chisel.workspace import fresh_dir
+from chisel.workspace import fresh_dir, path_exists
 
 # First instant of the quote stream; earlier ticks form the price history.
 QUOTE_CUTOFF = dt.datetime(2024, 6, 6, tzinfo=dt.timezone.utc)
@@ -33,18 +34,24 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return file_stream(spark, tables_dir, SCHEMAS[name], glob=f"{name}.parquet")
 
 
-def _changelog_job(spark: SparkSession, label: str, stream: DataFrame, keys: list[str], schema: str) -> DataFrame:
-    base = fresh_dir(spark, "streams", label)
+def _base(spark: SparkSession, label: str, base: str | None) -> str:
+    return base or fresh_dir(spark, "streams", label)
+
+
+def _changelog_job(
+    spark: SparkSession, label: str, stream: DataFrame, keys: list[str], schema: str, base: str | None = None
+) -> DataFrame:
+    base = _base(spark, label, base)
     finish(write_changelog(stream, f"{base}/out", f"{base}/checkpoint"))
     return read_changelog(spark, f"{base}/out", keys, schema)
 
 
-def stream_zone_pm10_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_zone_pm10_daily(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Daily PM10 count, mean and maximum per zone, readings up to three days late included."""
     stream = totals.zone_pm10_daily(_stream(spark, tables_dir, "sensor_readings"), ZONE_LATENESS)
     return _changelog_job(
         spark, "zone_pm10_daily", stream, ["window_start", "zone"],
-        "window_start timestamp, zone string, n bigint, mean_pm10 double, max_pm10 double",
+        "window_start timestamp, zone string, n bigint, mean_pm10 double, max_pm10 double", base
     )
 
 
@@ -55,9 +62,9 @@ FROM sensor_readings WHERE pm10 IS NOT NULL GROUP BY 1, 2
 """
 
 
-def full_stations_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def full_stations_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Alerts for reports with no free slot, with the station name."""
-    base = fresh_dir(spark, "streams", "full_stations")
+    base = _base(spark, "full_stations", base)
     alerts = stations.full_station_alerts(_stream(spark, tables_dir, "station_status"), Tables(spark, tables_dir).stations)
     finish(write_append(alerts, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.schema("ts timestamp, station_id bigint, name string").parquet(f"{base}/out")
@@ -74,12 +81,12 @@ FROM station_status, range(4) r(k)
 """
 
 
-def station_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_report_counts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Reports per one-hour window sliding every 15 minutes."""
     stream = stations.report_counts(_stream(spark, tables_dir, "station_status"), lateness=STATION_LATENESS)
     return _changelog_job(
         spark, "station_report_counts", stream, ["window_start"],
-        "window_start timestamp, window_end timestamp, n bigint",
+        "window_start timestamp, window_end timestamp, n bigint", base
     )
 
 
@@ -88,12 +95,12 @@ SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n
 """
 
 
-def station_occupancy_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_occupancy_sliding(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Per station: reports, mean and least free slots per sliding hour."""
     stream = stations.occupancy_sliding(_stream(spark, tables_dir, "station_status"), lateness=STATION_LATENESS)
     return _changelog_job(
         spark, "station_occupancy_sliding", stream, ["window_start", "station_id"],
-        "window_start timestamp, station_id bigint, n bigint, mean_free double, min_free int",
+        "window_start timestamp, station_id bigint, n bigint, mean_free double, min_free int", base
     )
 
 
@@ -103,12 +110,12 @@ FROM ({_QUARTER_STARTS}) GROUP BY 1, 2
 """
 
 
-def price_swings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_swings(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Stocks varying by more than 0.5 % within a 30-second window."""
     stream = prices.price_swings(_stream(spark, tables_dir, "stock_quotes"), "30 seconds", 0.5, QUOTE_LATENESS)
     return _changelog_job(
         spark, "price_swings", stream, ["window_start", "stock_id"],
-        "window_start timestamp, stock_id string, variation_pct double",
+        "window_start timestamp, stock_id string, variation_pct double", base
     )
 
 
@@ -120,12 +127,13 @@ SELECT window_start, stock_id, variation_pct FROM (
 """
 
 
-def price_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_anomalies(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Stocks priced outside their range before 2024-06-06, once per minute from then on."""
-    base = fresh_dir(spark, "streams", "price_anomalies")
+    base = _base(spark, "price_anomalies", base)
     quotes = Tables(spark, tables_dir).stock_quotes
-    # The history is summarised once into a table; the stream joins that table.
-    prices.price_ranges(quotes.where(F.col("ts") < F.lit(QUOTE_CUTOFF))).write.parquet(f"{base}/ranges")
+    # The history is summarised once into a table, kept for restarts; the stream joins that table.
+    if not path_exists(spark, f"{base}/ranges"):
+        prices.price_ranges(quotes.where(F.col("ts") < F.lit(QUOTE_CUTOFF))).write.parquet(f"{base}/ranges")
     ranges = spark.read.schema("stock_id string, lo double, hi double").parquet(f"{base}/ranges")
     ticks = _stream(spark, tables_dir, "stock_quotes").where(F.col("ts") >= F.lit(QUOTE_CUTOFF))
     finish(write_changelog(prices.price_anomalies(ticks, ranges, "60 seconds", QUOTE_LATENESS), f"{base}/out", f"{base}/checkpoint"))
@@ -141,12 +149,12 @@ WHERE q.ts >= TIMESTAMPTZ '2024-06-06 00:00:00+00' AND (q.price < r.lo OR q.pric
 """
 
 
-def running_tick_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_tick_counts(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Ticks, priced ticks and price sum per stock since the start."""
     stream = prices.running_tick_counts(_stream(spark, tables_dir, "stock_quotes"))
     return _changelog_job(
         spark, "running_tick_counts", stream, ["stock_id"],
-        "stock_id string, n_ticks bigint, n_priced bigint, total_price double",
+        "stock_id string, n_ticks bigint, n_priced bigint, total_price double", base
     )
 
 
@@ -156,10 +164,10 @@ FROM stock_quotes GROUP BY stock_id
 """
 
 
-def last_price_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def last_price_state(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Latest price per stock by event time, with the number of distinct tick times."""
     stream = prices.last_price_state(_stream(spark, tables_dir, "stock_quotes"), QUOTE_LATENESS)
-    return _changelog_job(spark, "last_price_state", stream, ["stock_id"], prices.LAST_PRICE_SCHEMA)
+    return _changelog_job(spark, "last_price_state", stream, ["stock_id"], prices.LAST_PRICE_SCHEMA, base)
 
 
 LAST_PRICE_STATE_SQL = """
@@ -179,9 +187,9 @@ def ingest_quotes(spark: SparkSession, ticks: DataFrame, table: str, quarantine:
     return spark.read.schema("ts timestamp, stock_id string, price double, day date").parquet(table)
 
 
-def quote_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quote_ingest_stream(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Ingest the stored ticks into a table partitioned by day."""
-    base = fresh_dir(spark, "streams", "quote_ingest")
+    base = _base(spark, "quote_ingest", base)
     return ingest_quotes(spark, _stream(spark, tables_dir, "stock_quotes"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoints")
 
 
@@ -190,10 +198,10 @@ SELECT DISTINCT ts, stock_id, price, CAST(timezone('UTC', ts) AS DATE) AS day FR
 """
 
 
-def streaming_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_word_count(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Running word count over the documents read as a stream."""
     stream = totals.running_word_count(_stream(spark, tables_dir, "documents"))
-    return _changelog_job(spark, "streaming_word_count", stream, ["word"], "word string, n bigint")
+    return _changelog_job(spark, "streaming_word_count", stream, ["word"], "word string, n bigint", base)
 
 
 STREAMING_WORD_COUNT_SQL = r"""
@@ -210,9 +218,9 @@ def per_batch_price_ranges(batch: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def transform_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transform_batches(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Per-batch price ranges of the tick stream, written keyed by batch id."""
-    base = fresh_dir(spark, "streams", "transform_batches")
+    base = _base(spark, "transform_batches", base)
     finish(write_batches(_stream(spark, tables_dir, "stock_quotes"), per_batch_price_ranges, f"{base}/out", f"{base}/checkpoint"))
     return spark.read.schema(
         "stock_id string, n_ticks bigint, min_price double, max_price double, batch_id bigint"
@@ -223,9 +231,9 @@ def _slot_events(status: DataFrame, kind: str, col: str) -> DataFrame:
     return status.select("station_id", "ts", F.lit(kind).alias("kind"), F.col(col).alias("slots"))
 
 
-def stream_union(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_union(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Free-slot and used-slot readings of the station stream merged into one event stream."""
-    base = fresh_dir(spark, "streams", "stream_union")
+    base = _base(spark, "stream_union", base)
     free = _slot_events(_stream(spark, tables_dir, "station_status"), "free", "free_slots")
     used = _slot_events(_stream(spark, tables_dir, "station_status"), "used", "used_slots")
     finish(write_append(combine.stream_union(free, used), f"{base}/out", f"{base}/checkpoint"))
@@ -238,9 +246,9 @@ UNION ALL SELECT station_id, ts, 'used' AS kind, used_slots AS slots FROM statio
 """
 
 
-def stream_window_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_window_join(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Stations that were reported both full and empty within the same hour, as pairs of reports."""
-    base = fresh_dir(spark, "streams", "stream_window_join")
+    base = _base(spark, "stream_window_join", base)
     status = _stream(spark, tables_dir, "station_status")
     full = status.where(F.col("free_slots") == 0).select("station_id", F.col("ts").alias("full_ts"))
     empty = _stream(spark, tables_dir, "station_status").where(F.col("used_slots") == 0).select(
@@ -260,12 +268,12 @@ WHERE f.free_slots = 0 AND e.used_slots = 0
 """
 
 
-def stream_window_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_window_cogroup(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Per station and hour, the free-slot readings and the used-slot readings as two lists."""
     free = _stream(spark, tables_dir, "station_status").select("station_id", "ts", "free_slots")
     used = _stream(spark, tables_dir, "station_status").select("station_id", "ts", "used_slots")
     stream = combine.stream_window_cogroup(free, used, ["station_id"], "ts", "1 hour", "free_slots", "used_slots", STATION_LATENESS)
     return _changelog_job(
         spark, "stream_window_cogroup", stream, ["window_start", "station_id"],
-        "window_start timestamp, station_id bigint, free_slots_a array<string>, used_slots_b array<string>",
+        "window_start timestamp, station_id bigint, free_slots_a array<string>, used_slots_b array<string>", base
     )

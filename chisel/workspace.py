@@ -39,3 +39,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder path below the shared root."""
     return "/".join([shared_root(spark).rstrip("/"), *parts, uuid.uuid4().hex])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

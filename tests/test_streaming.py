@@ -17,7 +17,7 @@ from chisel.sources.tables import SCHEMAS, Tables
 from chisel.streaming import prices, stations, totals
 from chisel.streaming.runner import file_stream, finish, read_changelog, write_append, write_changelog
 from chisel.jobs.streams import STATION_REPORT_COUNTS_SQL, STREAM_ZONE_PM10_DAILY_SQL
-from tests._compare import assert_same_rows, duck
+from tests._compare import assert_same_rows, duck, rows_of
 
 
 def _write_parts(source: str, folder: str, parts: int, first: int, last: int) -> None:
@@ -98,3 +98,12 @@ def test_running_word_count_over_batches(spark, sf001, scratch, parts):
     from chisel.jobs.streams import STREAMING_WORD_COUNT_SQL
 
     assert_same_rows(got, duck(sf001).sql(STREAMING_WORD_COUNT_SQL).df())
+
+
+def test_a_stream_job_resumes_on_its_folder(spark, sf001, scratch):
+    from chisel.jobs import streams
+
+    base = os.path.join(scratch, "anomalies")
+    first = rows_of(streams.price_anomalies(spark, sf001, base=base))
+    again = rows_of(streams.price_anomalies(spark, sf001, base=base))
+    assert first == again and sum(first.values()) > 0
