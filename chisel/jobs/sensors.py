@@ -255,3 +255,15 @@ SENSOR_READINGS_LOAD_SQL = """
 SELECT DISTINCT sensor_id, zone, ts, CAST(timezone('UTC', ts) AS DATE) AS day, pm10, temperature
 FROM sensor_readings WHERE pm10 IS NOT NULL OR temperature IS NOT NULL
 """
+
+
+def sensor_daily_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and day, the share of the 1440 minutes that have a reading."""
+    return plans.sensor_daily_coverage(_readings(spark, tables_dir), 1440)
+
+
+SENSOR_DAILY_COVERAGE_SQL = """
+SELECT sensor_id, day, count(*) AS minutes, count(*) / 1440.0 AS coverage FROM (
+  SELECT DISTINCT sensor_id, CAST(timezone('UTC', ts) AS DATE) AS day, floor(epoch_us(ts) / 60000000) AS m
+  FROM sensor_readings) GROUP BY 1, 2
+"""

@@ -277,3 +277,27 @@ def stream_window_cogroup(spark: SparkSession, tables_dir: str, base: str | None
         spark, "stream_window_cogroup", stream, ["window_start", "station_id"],
         "window_start timestamp, station_id bigint, free_slots_a array<string>, used_slots_b array<string>", base
     )
+
+
+def station_daily_full_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day: reports, full reports and the share of full ones (a batch job)."""
+    return stations.daily_full_share(Tables(spark, tables_dir).station_status)
+
+
+STATION_DAILY_FULL_SHARE_SQL = """
+SELECT station_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE free_slots = 0) AS n_full, count(*) FILTER (WHERE free_slots = 0) / count(*) AS full_share
+FROM station_status GROUP BY 1, 2
+"""
+
+
+def stock_daily_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open, high, low and close price per stock (a batch job)."""
+    return prices.daily_ohlc(Tables(spark, tables_dir).stock_quotes)
+
+
+STOCK_DAILY_OHLC_SQL = """
+SELECT stock_id, CAST(timezone('UTC', ts) AS DATE) AS day, arg_min(price, (ts, price)) AS open, max(price) AS high,
+       min(price) AS low, arg_max(price, (ts, price)) AS close, count(*) AS n_ticks
+FROM stock_quotes WHERE price IS NOT NULL GROUP BY 1, 2
+"""

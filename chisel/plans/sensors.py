@@ -198,3 +198,19 @@ def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad = readings.where(~usable).withColumn("reason", F.lit("no_measurement"))
     return good, bad
+
+
+def sensor_daily_coverage(readings: DataFrame, expected_per_day: int = 1440) -> DataFrame:
+    """Per sensor and UTC day: minutes with at least one reading, and their share of ``expected_per_day``.
+
+    Repeats and resends in one minute count once, so a failing sensor shows
+    up as a low share whatever it resends.
+    """
+    minutes = readings.select(
+        "sensor_id", utc_date("ts").alias("day"), F.floor(F.unix_micros("ts") / F.lit(60_000_000)).alias("_minute")
+    ).distinct()
+    return (
+        minutes.groupBy("sensor_id", "day")
+        .agg(F.count(F.lit(1)).alias("minutes"))
+        .withColumn("coverage", F.col("minutes") / F.lit(float(expected_per_day)))
+    )

@@ -133,3 +133,21 @@ def quotes_to_keep(ticks: DataFrame, lateness: str = "20 minutes") -> DataFrame:
 def quotes_to_quarantine(ticks: DataFrame) -> DataFrame:
     """Ticks without a price, with a reason."""
     return ticks.where(F.col("price").isNull()).withColumn("reason", F.lit("no_price"))
+
+
+def daily_ohlc(ticks: DataFrame) -> DataFrame:
+    """Per stock and UTC day: first, highest, lowest and last price and the number of priced ticks.
+
+    Ticks sharing the first time open at the lowest of their prices; ticks
+    sharing the last time close at the highest.
+    """
+    from chisel.functions import utc_date
+
+    priced = ticks.where(F.col("price").isNotNull())
+    return priced.groupBy("stock_id", utc_date("ts").alias("day")).agg(
+        F.min_by("price", F.struct("ts", "price")).alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", F.struct("ts", "price")).alias("close"),
+        F.count(F.lit(1)).alias("n_ticks"),
+    )

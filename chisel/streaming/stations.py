@@ -37,3 +37,17 @@ def occupancy_sliding(status: DataFrame, length: str = "1 hour", slide: str = "1
         .agg(F.count(F.lit(1)).alias("n"), F.avg("free_slots").alias("mean_free"), F.min("free_slots").alias("min_free"))
         .select(F.col("w.start").alias("window_start"), "station_id", "n", "mean_free", "min_free")
     )
+
+
+def daily_full_share(status: DataFrame) -> DataFrame:
+    """Per station and UTC day: reports, full reports (no free slot) and their share.
+
+    Reports with an unknown number of free slots count as reports, not as full.
+    """
+    from chisel.functions import utc_date
+
+    return (
+        status.groupBy("station_id", utc_date("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("free_slots") == 0).alias("n_full"))
+        .withColumn("full_share", F.col("n_full") / F.col("n"))
+    )
