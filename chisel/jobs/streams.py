@@ -268,6 +268,14 @@ WHERE f.free_slots = 0 AND e.used_slots = 0
 """
 
 
+STREAM_WINDOW_COGROUP_SQL = """
+SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) * 3600000000 AS BIGINT)) AS window_start, station_id,
+       coalesce(list_sort(list(CAST(free_slots AS VARCHAR)) FILTER (WHERE free_slots IS NOT NULL)), CAST([] AS VARCHAR[])) AS free_slots_a,
+       coalesce(list_sort(list(CAST(used_slots AS VARCHAR)) FILTER (WHERE used_slots IS NOT NULL)), CAST([] AS VARCHAR[])) AS used_slots_b
+FROM station_status GROUP BY 1, 2
+"""
+
+
 def stream_window_cogroup(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Per station and hour, the free-slot readings and the used-slot readings as two lists."""
     free = _stream(spark, tables_dir, "station_status").select("station_id", "ts", "free_slots")

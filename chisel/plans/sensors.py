@@ -214,3 +214,13 @@ def sensor_daily_coverage(readings: DataFrame, expected_per_day: int = 1440) ->
         .agg(F.count(F.lit(1)).alias("minutes"))
         .withColumn("coverage", F.col("minutes") / F.lit(float(expected_per_day)))
     )
+
+
+def readings_above(readings: DataFrame, column: str, limit: float) -> DataFrame:
+    """Readings whose ``column`` is strictly above ``limit``."""
+    return readings.where(F.col(column) > F.lit(limit))
+
+
+def readings_at_most(readings: DataFrame, column: str, limit: float) -> DataFrame:
+    """Readings whose ``column`` is at most ``limit``: with ``readings_above``, a split of the non-NULL rows."""
+    return readings.where(F.col(column) <= F.lit(limit))

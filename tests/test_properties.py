@@ -131,3 +131,32 @@ def test_sentences_split_whole_texts(spark):
     docs = spark.createDataFrame([(1, "One. Two!  Three? four"), (2, None), (3, "x" * 50000 + ". End.")], "doc_id long, text string")
     got = custom.document_sentences(docs)
     assert_same_rows(got, [(1, 1, "One."), (1, 2, "Two!"), (1, 3, "Three?"), (1, 4, "four"), (3, 1, "x" * 50000 + "."), (3, 2, "End.")])
+
+
+def test_zone_percentiles_are_within_rank_tolerance(spark, sf001):
+    import numpy as np
+
+    from chisel.jobs.sensors import zone_pm10_percentiles
+    from tests._compare import duck
+
+    got = {r.zone: r for r in zone_pm10_percentiles(spark, sf001).collect()}
+    values = duck(sf001).sql("SELECT zone, pm10 FROM sensor_readings WHERE pm10 IS NOT NULL").df()
+    for zone, group in values.groupby("zone"):
+        v = np.sort(group["pm10"].to_numpy())
+        n = len(v)
+        row = got[zone]
+        assert row.n == n
+        for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            target = math.ceil(q * n)
+            positions = np.nonzero(v == value)[0] + 1
+            assert len(positions) and min(abs(positions - target)) <= 0.01 * n + 1e-9
+
+
+def test_threshold_filters_split_the_measured_rows(spark, odd_dir):
+    from chisel.plans.sensors import readings_above, readings_at_most
+    from chisel.sources.tables import Tables
+
+    r = Tables(spark, odd_dir).sensor_readings
+    above, at_most = readings_above(r, "temperature", 30.0), readings_at_most(r, "temperature", 30.0)
+    assert above.count() + at_most.count() == r.where("temperature IS NOT NULL").count()
+    assert above.intersect(at_most).count() == 0
