@@ -30,8 +30,12 @@ STATION_LATENESS = "20 minutes"
 QUOTE_LATENESS = "15 minutes"
 
 
+# Files per micro-batch: a backlog is worked off in bounded batches, also under availableNow.
+MAX_FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return file_stream(spark, tables_dir, SCHEMAS[name], glob=f"{name}.parquet")
+    return file_stream(spark, tables_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files_per_trigger=MAX_FILES_PER_BATCH)
 
 
 def _base(spark: SparkSession, label: str, base: str | None) -> str:
