@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it must return the same bag of rows.
+"""Every job that has checking SQL beside it must return the same bag of rows.
 
 The SQL runs in DuckDB over the same stored tables, once on the regular
 tables and once on the small copy full of NULLs, repeats and repeated keys.

@@ -95,6 +95,7 @@ def test_potential_friends_keep_or_drop_direct_friends(spark):
 
 
 def test_question_lists_keep_unanswered_questions_and_orphan_answers(spark):
+    # Made-up conversation turns for the test.
     turns = spark.createDataFrame(
         [(1, 0, "user", "q1"), (2, 1, "assistant", "a2"), (2, 1, "assistant", "a2"), (3, 2, "user", "ignored")],
         "conv_id long, turn long, role string, text string",
