@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -65,10 +65,15 @@ def write_changelog(
 
 
 def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest row per key of a changelog table written by ``write_changelog``."""
+    """The latest row per key of a changelog table written by ``write_changelog``.
+
+    ``max_by`` over the batch id is an ordinary aggregate, so each task keeps
+    only its newest version of a key before the shuffle.
+    """
     rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r", "batch_id")
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values]).select(*[c for c in rows.columns if c != "batch_id"])
 
 
 def write_append(
