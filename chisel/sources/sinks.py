@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Timestamps written to text keep their microseconds and offset, so that a
@@ -55,3 +55,14 @@ def write_partitioned(
     of landing in one.
     """
     df.repartitionByRange(*partition_cols, *spread_by).write.mode(mode).partitionBy(*partition_cols).parquet(path)
+
+
+def write_counted(df: DataFrame, path: str, mode: str = "overwrite", **predicates: Column) -> dict[str, int]:
+    """Write ``df`` as Parquet and count, in the same pass, the rows meeting each named predicate.
+
+    Returns the counts, plus ``rows`` for all rows written; nothing is read twice.
+    """
+    observation = Observation("counters")
+    counters = [F.count(F.lit(1)).alias("rows")] + [F.count_if(p).alias(name) for name, p in predicates.items()]
+    df.observe(observation, *counters).write.mode(mode).parquet(path)
+    return {k: int(v) for k, v in observation.get.items()}

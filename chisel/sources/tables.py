@@ -68,13 +68,3 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
-
-    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table's folder read as a file stream of that one table."""
-        reader = (
-            self.spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-        )
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.tables_dir)
