@@ -15,7 +15,7 @@ from chisel.streaming import prices
 from tests._compare import assert_same_rows
 
 UTC = dt.timezone.utc
-T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+START = dt.datetime(2024, 1, 1, tzinfo=UTC)
 READINGS = "sensor_id string, zone string, ts timestamp, pm10 double, temperature double"
 
 
@@ -25,15 +25,15 @@ def readings(spark, rows):
 
 def test_exceedances_are_strict_and_absent_sensors_stay_absent(spark):
     df = readings(spark, [
-        ("s1", "z", T0, 50.0, None), ("s1", "z", T0, 50.1, None), ("s1", "z", T0, 70.0, None),
-        ("s2", "z", T0, 51.0, None), ("s3", "z", T0, 10.0, None), ("s3", "z", T0, None, None),
+        ("s1", "z", START, 50.0, None), ("s1", "z", START, 50.1, None), ("s1", "z", START, 70.0, None),
+        ("s2", "z", START, 51.0, None), ("s3", "z", START, 10.0, None), ("s3", "z", START, None, None),
     ])
     assert_same_rows(sensors.pm10_exceedance_counts(df, 50), [("s1", 2), ("s2", 1)])
     assert_same_rows(sensors.frequent_exceeders(df, 50, 2), [("s1", 2)])
 
 
 def test_extremes_of_negative_values(spark):
-    df = readings(spark, [("s", "z", T0, -5.0, None), ("s", "z", T0, -2.0, None)])
+    df = readings(spark, [("s", "z", START, -5.0, None), ("s", "z", START, -2.0, None)])
     row = sensors.sensor_pm10_summary(df).first()
     assert (row.min_pm10, row.max_pm10, row.median_pm10, row.stddev_pm10) == (-5.0, -2.0, -3.5, 1.5)
     report = sensors.sensor_extremes_report(df).first().report
@@ -49,7 +49,7 @@ def test_mean_of_positive_monthly_totals(spark):
 
 
 def test_temperature_bin_boundary(spark):
-    df = readings(spark, [("s", "z", T0, None, 30.0), ("s", "z", T0, None, 30.1), ("s", "z", T0, None, None)])
+    df = readings(spark, [("s", "z", START, None, 30.0), ("s", "z", START, None, 30.1), ("s", "z", START, None, None)])
     assert_same_rows(sensors.temperature_bins(df, 30).select("temperature", "bin"), [(30.0, "normal-temp"), (30.1, "high-temp")])
 
 
@@ -105,7 +105,7 @@ def test_question_lists_keep_unanswered_questions_and_orphan_answers(spark):
 
 
 def test_misleading_share_is_strict(spark):
-    views = spark.createDataFrame([(1, m, T0, None) for m in (10, 11, 12, 13)], "user_id long, movie_id long, start_ts timestamp, end_ts timestamp")
+    views = spark.createDataFrame([(1, m, START, None) for m in (10, 11, 12, 13)], "user_id long, movie_id long, start_ts timestamp, end_ts timestamp")
     catalogue = spark.createDataFrame([(10, "Drama"), (11, "Drama"), (12, "Horror"), (13, None)], "movie_id long, genre string")
     prefs = spark.createDataFrame([(1, "Drama"), (1, "Drama")], "user_id long, genre string")
     assert_same_rows(movies.misleading_profiles(views, catalogue, prefs, 0.4), [(1, 0.5)])
@@ -118,9 +118,9 @@ def test_consecutive_runs_overlap(spark):
 
 
 def test_rising_windows_need_exact_steps_and_strict_rise(spark):
-    rows = [("s", "z", T0 + dt.timedelta(seconds=s), v, None) for s, v in ((0, 1.0), (60, 2.0), (120, 3.0), (180, 3.0), (300, 9.0))]
+    rows = [("s", "z", START + dt.timedelta(seconds=s), v, None) for s, v in ((0, 1.0), (60, 2.0), (120, 3.0), (180, 3.0), (300, 9.0))]
     out = sensors.rising_pm10_windows(readings(spark, rows))
-    assert_same_rows(out, [("s", T0, 1.0, 2.0, 3.0)])
+    assert_same_rows(out, [("s", START, 1.0, 2.0, 3.0)])
 
 
 def test_museum_mean_counts_cities_without_museums(spark):
@@ -162,24 +162,24 @@ def test_unpatched_months_count_servers_without_installs(spark):
 
 
 def test_price_swing_divides_by_the_maximum(spark):
-    ticks = spark.createDataFrame([(T0, "Q", 100.0), (T0 + dt.timedelta(seconds=5), "Q", 99.0), (T0, "Q", None)], "ts timestamp, stock_id string, price double")
-    assert_same_rows(prices.price_swings(ticks, "30 seconds", 0.5), [(T0, "Q", 1.0)])
+    ticks = spark.createDataFrame([(START, "Q", 100.0), (START + dt.timedelta(seconds=5), "Q", 99.0), (START, "Q", None)], "ts timestamp, stock_id string, price double")
+    assert_same_rows(prices.price_swings(ticks, "30 seconds", 0.5), [(START, "Q", 1.0)])
 
 
 def test_price_anomaly_is_strictly_outside_and_reported_once(spark):
     ranges = spark.createDataFrame([("Q", 10.0, 20.0)], "stock_id string, lo double, hi double")
     ticks = spark.createDataFrame(
-        [(T0 + dt.timedelta(seconds=s), "Q", p) for s, p in ((0, 10.0), (1, 20.0), (2, 21.0), (3, 22.0))]
-        + [(T0, "NEW", 99.0)],
+        [(START + dt.timedelta(seconds=s), "Q", p) for s, p in ((0, 10.0), (1, 20.0), (2, 21.0), (3, 22.0))]
+        + [(START, "NEW", 99.0)],
         "ts timestamp, stock_id string, price double",
     )
-    assert_same_rows(prices.price_anomalies(ticks, ranges, "60 seconds"), [(T0, "Q")])
+    assert_same_rows(prices.price_anomalies(ticks, ranges, "60 seconds"), [(START, "Q")])
 
 
 @pytest.mark.parametrize("k,expected", [(1, [(1, "b", 3)]), (None, [(1, "b", 3), (2, "a", 1), (3, "c", 1)])])
 def test_exceeding_sensor_ranking(spark, k, expected):
-    rows = [("a", "z", T0, 60.0, None)] + [("b", "z", T0 + dt.timedelta(days=d), 60.0, None) for d in range(3)]
-    rows += [("c", "z", T0, 70.0, None), ("c", "z", T0, 80.0, None), ("d", "z", T0, 40.0, None)]
+    rows = [("a", "z", START, 60.0, None)] + [("b", "z", START + dt.timedelta(days=d), 60.0, None) for d in range(3)]
+    rows += [("c", "z", START, 70.0, None), ("c", "z", START, 80.0, None), ("d", "z", START, 40.0, None)]
     assert_same_rows(sensors.top_exceeding_sensors(readings(spark, rows), 50, k), expected)
 
 
