@@ -160,3 +160,23 @@ def test_threshold_filters_split_the_measured_rows(spark, odd_dir):
     above, at_most = readings_above(r, "temperature", 30.0), readings_at_most(r, "temperature", 30.0)
     assert above.count() + at_most.count() == r.where("temperature IS NOT NULL").count()
     assert above.intersect(at_most).count() == 0
+
+
+def test_calendar_results_do_not_depend_on_the_session_zone(spark, sf001):
+    from chisel.jobs import movies, sensors, streams
+    from tests._compare import duck
+
+    con = duck(sf001)
+    jobs = [
+        (sensors.exceedance_dates, sensors.EXCEEDANCE_DATES_SQL),
+        (sensors.daily_max_temperature, sensors.DAILY_MAX_TEMPERATURE_SQL),
+        (movies.one_year_hits, movies.ONE_YEAR_HITS_SQL),
+        (streams.stream_zone_pm10_daily, streams.STREAM_ZONE_PM10_DAILY_SQL),
+    ]
+    for job, sql in jobs:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        try:
+            df = job(spark, sf001)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert_same_rows(df, con.sql(sql).df())
