@@ -18,15 +18,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: str, glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
+    **options: object,
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream, under a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """Files arriving in ``folder`` as a stream, under a declared schema.
+
+    ``fmt`` is any file format Spark reads (``parquet``, ``csv``, ``json``,
+    ``text``); ``options`` are that format's reader options.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.load(folder)
 
 
 def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:

@@ -107,3 +107,21 @@ def test_a_stream_job_resumes_on_its_folder(spark, sf001, scratch):
     first = rows_of(streams.price_anomalies(spark, sf001, base=base))
     again = rows_of(streams.price_anomalies(spark, sf001, base=base))
     assert first == again and sum(first.values()) > 0
+
+
+def test_text_lines_stream_counts_words_per_window(spark, scratch):
+    from chisel.streaming.totals import windowed_word_count
+
+    src = os.path.join(scratch, "lines")
+    os.makedirs(src)
+    # Made-up lines for the test.
+    with open(os.path.join(src, "a.csv"), "w") as f:
+        f.write("2024-01-01T00:00:01Z|the cat\n2024-01-01T00:00:02Z|The dog\n2024-01-01T00:00:12Z|cat\n")
+    stream = file_stream(spark, src, "ts timestamp, text string", fmt="csv", sep="|")
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    finish(write_changelog(windowed_word_count(stream, "ts"), out, chk))
+    got = read_changelog(spark, out, ["window_start", "word"], "window_start timestamp, word string, n bigint")
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    assert_same_rows(got, [(t0, "the", 2), (t0, "cat", 1), (t0, "dog", 1), (t0 + dt.timedelta(seconds=10), "cat", 1)])
