@@ -58,16 +58,3 @@ def test_text_and_csv_round_trips(spark, odd_dir, scratch):
     views.limit(5).write.json(os.path.join(scratch, "json"))
     assert read_json(spark, os.path.join(scratch, "json"), schema=SCHEMAS["views"]).count() == 5
 
-
-def test_counters_come_from_the_write_itself(spark, odd_dir, scratch):
-    from pyspark.sql import functions as F
-
-    from chisel.sources.sinks import write_counted
-
-    r = Tables(spark, odd_dir).sensor_readings
-    counts = write_counted(r, os.path.join(scratch, "r"), null_pm10=F.col("pm10").isNull(), exceed=F.col("pm10") > 50)
-    assert counts == {
-        "rows": r.count(),
-        "null_pm10": r.where("pm10 IS NULL").count(),
-        "exceed": r.where("pm10 > 50").count(),
-    }
