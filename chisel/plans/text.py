@@ -37,6 +37,27 @@ def inverted_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     return collect_arrays(pairs, ["word"], F.sort_array(F.collect_set(id_col)).alias(f"{id_col}s"))
 
 
+def inverted_index_chunked(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text: str = "text",
+    skip: Sequence[str] = DEFAULT_INDEX_SKIP,
+    ids_per_chunk: int = 1_000_000,
+) -> DataFrame:
+    """The inverted index as bounded posting-list chunks: ``word, chunk, <id_col>s``.
+
+    A chunk holds the ids in ``[chunk * ids_per_chunk, (chunk + 1) * ids_per_chunk)``,
+    so no row or task holds more than ``ids_per_chunk`` ids, even for a word
+    found in every document.  Concatenating a word's chunks in chunk order gives
+    its row of ``inverted_index``.
+    """
+    pairs = docs.select(id_col, F.explode(F.array_distinct(words(text))).alias("word"))
+    if skip:
+        pairs = pairs.where(~F.col("word").isin([s.lower() for s in skip]))
+    pairs = pairs.withColumn("chunk", F.floor(F.col(id_col) / F.lit(ids_per_chunk)).cast("bigint"))
+    return collect_arrays(pairs, ["word", "chunk"], F.sort_array(F.collect_set(id_col)).alias(f"{id_col}s"))
+
+
 def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
     """The distinct words."""
     return docs.select(F.explode(words(text)).alias("word")).distinct()

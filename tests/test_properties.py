@@ -180,3 +180,16 @@ def test_calendar_results_do_not_depend_on_the_session_zone(spark, sf001):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert_same_rows(df, con.sql(sql).df())
+
+
+def test_chunked_index_concatenates_to_the_index(spark, sf001):
+    from chisel.jobs.text import _docs
+    from chisel.plans.text import inverted_index, inverted_index_chunked
+
+    docs = _docs(spark, sf001)
+    chunks = inverted_index_chunked(docs, ids_per_chunk=97)
+    assert chunks.where(F.size("doc_ids") > 97).count() == 0
+    joined = chunks.groupBy("word").agg(
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "doc_ids"))), lambda c: c["doc_ids"])).alias("doc_ids")
+    )
+    assert_same_rows(joined, inverted_index(docs))
