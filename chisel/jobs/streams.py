@@ -313,3 +313,18 @@ SELECT stock_id, CAST(timezone('UTC', ts) AS DATE) AS day, arg_min(price, (ts, p
        min(price) AS low, arg_max(price, (ts, price)) AS close, count(*) AS n_ticks
 FROM stock_quotes WHERE price IS NOT NULL GROUP BY 1, 2
 """
+
+
+def station_free_slot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and hour, how free slots changed between consecutive reports (a batch job)."""
+    return stations.free_slot_changes(Tables(spark, tables_dir).station_status)
+
+
+STATION_FREE_SLOT_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT station_id, ts, free_slots, used_slots FROM station_status WHERE free_slots IS NOT NULL),
+c AS (SELECT station_id, ts, free_slots - lag(free_slots) OVER (
+        PARTITION BY station_id ORDER BY ts, free_slots, used_slots NULLS FIRST) AS change FROM r)
+SELECT station_id, make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) * 3600000000 AS BIGINT)) AS hour_start,
+       count(*) AS n_changes, avg(change) AS mean_change, count(*) FILTER (WHERE change < 0) AS n_emptying
+FROM c WHERE change IS NOT NULL GROUP BY 1, 2
+"""

@@ -51,3 +51,49 @@ def daily_full_share(status: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("free_slots") == 0).alias("n_full"))
         .withColumn("full_share", F.col("n_full") / F.col("n"))
     )
+
+
+def free_slot_changes(status: DataFrame) -> DataFrame:
+    """Per station and UTC hour: changes in free slots between consecutive reports.
+
+    Reports with a free-slot count are taken once per distinct row, in the
+    order (ts, free_slots, used_slots).  Each report after a station's first
+    gives ``change = free_slots - previous free_slots``, counted in the hour of
+    the later report: ``n_changes``, ``mean_change`` and ``n_emptying``
+    (changes below zero).
+
+    A busy station is not sent to one task: reports are ordered within
+    (station, day) partitions, and each day's first report is paired with the
+    last report of the station's previous day with reports, taken from a
+    table of one row per station and day.
+    """
+    from pyspark.sql import Window
+
+    from chisel.functions import utc_date
+
+    rows = (
+        status.where(F.col("free_slots").isNotNull())
+        .select("station_id", "ts", "free_slots", "used_slots")
+        .distinct()
+        .withColumn("day", utc_date("ts"))
+    )
+    order = F.struct("ts", "free_slots", "used_slots")
+    last_of_day = rows.groupBy("station_id", "day").agg(F.max_by("free_slots", order).alias("_last"))
+    carried = last_of_day.select(
+        "station_id", "day", F.lag("_last").over(Window.partitionBy("station_id").orderBy("day")).alias("_carried")
+    )
+    within = Window.partitionBy("station_id", "day").orderBy("ts", "free_slots", F.col("used_slots").asc_nulls_first())
+    prev = F.coalesce(F.lag("free_slots").over(within), F.when(F.row_number().over(within) == 1, F.col("_carried")))
+    changes = (
+        rows.join(carried, ["station_id", "day"])
+        .select("station_id", "ts", (F.col("free_slots") - prev).alias("change"))
+        .where(F.col("change").isNotNull())
+    )
+    return (
+        changes.groupBy("station_id", F.window("ts", "1 hour")["start"].alias("hour_start"))
+        .agg(
+            F.count(F.lit(1)).alias("n_changes"),
+            F.avg("change").alias("mean_change"),
+            F.count_if(F.col("change") < 0).alias("n_emptying"),
+        )
+    )
