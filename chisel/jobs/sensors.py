@@ -267,3 +267,16 @@ SELECT sensor_id, day, count(*) AS minutes, count(*) / 1440.0 AS coverage FROM (
   SELECT DISTINCT sensor_id, CAST(timezone('UTC', ts) AS DATE) AS day, floor(epoch_us(ts) / 60000000) AS m
   FROM sensor_readings) GROUP BY 1, 2
 """
+
+
+def sensor_gap_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages: runs of more than five one-minute slots without a reading, per sensor."""
+    return plans.sensor_gap_runs(_readings(spark, tables_dir), 5)
+
+
+SENSOR_GAP_RUNS_SQL = """
+WITH m AS (SELECT DISTINCT sensor_id, floor(epoch_us(ts) / 60000000) AS m FROM sensor_readings),
+g AS (SELECT sensor_id, m, lag(m) OVER (PARTITION BY sensor_id ORDER BY m) AS prev FROM m)
+SELECT sensor_id, make_timestamp(CAST((prev + 1) * 60000000 AS BIGINT)) AS gap_start, CAST(m - prev - 1 AS BIGINT) AS missing_minutes
+FROM g WHERE m - prev - 1 > 5
+"""

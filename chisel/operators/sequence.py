@@ -70,3 +70,24 @@ def increasing_windows(
         prev = nxt_v
         cols.append(nxt_v.alias(f"v{i + 1}"))
     return spread.select(*keys, F.col(ts).alias("start_ts"), *cols, ok.alias("_ok")).where("_ok").drop("_ok")
+
+
+def previous_in_order(
+    df: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[str], value: str, name: str = "previous"
+) -> DataFrame:
+    """Add ``name``: per key, the ``value`` of the row before each row in ``order``.
+
+    ``order`` must be a total order per key, and ``bucket`` (a day, say) must
+    not decrease along it.  Rows are ordered within (key, bucket) partitions,
+    so a key holding a third of the rows is still spread over many tasks; the
+    first row of a bucket takes the last value of the key's previous non-empty
+    bucket, found in a table of one row per key and bucket.  A key's first row
+    gets NULL.
+    """
+    last = df.groupBy(*keys, bucket).agg(F.max_by(value, F.struct(*order)).alias("_last"))
+    carried = last.select(
+        *keys, bucket, F.lag("_last").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_carried")
+    )
+    within = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    prev = F.when(F.row_number().over(within) == 1, F.col("_carried")).otherwise(F.lag(value).over(within))
+    return df.join(carried, [*keys, bucket]).withColumn(name, prev).drop("_carried")

@@ -224,3 +224,23 @@ def readings_above(readings: DataFrame, column: str, limit: float) -> DataFrame:
 def readings_at_most(readings: DataFrame, column: str, limit: float) -> DataFrame:
     """Readings whose ``column`` is at most ``limit``: with ``readings_above``, a split of the non-NULL rows."""
     return readings.where(F.col(column) <= F.lit(limit))
+
+
+def sensor_gap_runs(readings: DataFrame, min_missing: int = 5) -> DataFrame:
+    """Runs of more than ``min_missing`` one-minute slots without a reading, per sensor.
+
+    Minutes with a reading are taken once per sensor; between two consecutive
+    ones, ``missing_minutes`` slots are empty, starting at ``gap_start``.  Gaps
+    before a sensor's first reading or after its last are not reported.
+    """
+    from chisel.operators.sequence import previous_in_order
+
+    minutes = readings.select(
+        "sensor_id", F.floor(F.unix_micros("ts") / F.lit(60_000_000)).alias("_m"), utc_date("ts").alias("_day")
+    ).distinct()
+    gaps = previous_in_order(minutes, ["sensor_id"], "_day", ["_m"], "_m", "_prev").select(
+        "sensor_id",
+        F.timestamp_micros((F.col("_prev") + 1) * F.lit(60_000_000)).alias("gap_start"),
+        (F.col("_m") - F.col("_prev") - 1).alias("missing_minutes"),
+    )
+    return gaps.where(F.col("missing_minutes") > min_missing)

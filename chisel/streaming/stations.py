@@ -67,9 +67,8 @@ def free_slot_changes(status: DataFrame) -> DataFrame:
     last report of the station's previous day with reports, taken from a
     table of one row per station and day.
     """
-    from pyspark.sql import Window
-
     from chisel.functions import utc_date
+    from chisel.operators.sequence import previous_in_order
 
     rows = (
         status.where(F.col("free_slots").isNotNull())
@@ -77,16 +76,9 @@ def free_slot_changes(status: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("day", utc_date("ts"))
     )
-    order = F.struct("ts", "free_slots", "used_slots")
-    last_of_day = rows.groupBy("station_id", "day").agg(F.max_by("free_slots", order).alias("_last"))
-    carried = last_of_day.select(
-        "station_id", "day", F.lag("_last").over(Window.partitionBy("station_id").orderBy("day")).alias("_carried")
-    )
-    within = Window.partitionBy("station_id", "day").orderBy("ts", "free_slots", F.col("used_slots").asc_nulls_first())
-    prev = F.coalesce(F.lag("free_slots").over(within), F.when(F.row_number().over(within) == 1, F.col("_carried")))
     changes = (
-        rows.join(carried, ["station_id", "day"])
-        .select("station_id", "ts", (F.col("free_slots") - prev).alias("change"))
+        previous_in_order(rows, ["station_id"], "day", ["ts", "free_slots", "used_slots"], "free_slots", "_prev")
+        .select("station_id", "ts", (F.col("free_slots") - F.col("_prev")).alias("change"))
         .where(F.col("change").isNotNull())
     )
     return (

@@ -193,3 +193,19 @@ def test_chunked_index_concatenates_to_the_index(spark, sf001):
         F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("chunk", "doc_ids"))), lambda c: c["doc_ids"])).alias("doc_ids")
     )
     assert_same_rows(joined, inverted_index(docs))
+
+
+def test_previous_in_order_matches_a_sorted_scan(spark):
+    from chisel.operators.sequence import previous_in_order
+
+    rnd = random.Random(11)
+    # One hot key with most rows, days with no rows, and ties broken by the second order column.
+    rows = [("hot" if rnd.random() < 0.7 else f"k{rnd.randint(0, 4)}", rnd.choice([0, 1, 3, 4, 9]), rnd.randint(0, 50), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, day int, t int, v int")
+    got = previous_in_order(df, ["k"], "day", ["day", "t", "v"], "v", "prev").select("k", "day", "t", "v", "prev")
+    expected = []
+    for key in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2], r[3]))
+        for i, r in enumerate(ordered):
+            expected.append((r[0], r[1], r[2], r[3], ordered[i - 1][3] if i else None))
+    assert_same_rows(got, expected)
