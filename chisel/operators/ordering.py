@@ -70,12 +70,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     partitions before it gives its position.  The per-partition counts form a
     table with one row per partition, which is what gets broadcast.
 
-    With ``materialize`` the input is first checkpointed to the shared
-    checkpoint folder (this runs a job), so the range sampling and both
-    branches read it once computed instead of recomputing it.
+    The partitioned rows, with their partition and index, are checkpointed to
+    the shared checkpoint folder (this runs a job), so the counts and the rows
+    come from the same files whatever plan Spark picks for each.  With
+    ``materialize`` the input is checkpointed first as well, so the range
+    sampling does not compute it a second time.
     """
+    shared_root(df.sparkSession)
     if materialize:
-        shared_root(df.sparkSession)
         df = df.checkpoint(eager=True)
     ranged = (
         df.repartitionByRange(*order)
@@ -85,6 +87,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
             "_idx",
             F.monotonically_increasing_id() - F.col("_part").cast("bigint") * F.lit(_PARTITION_SHIFT),
         )
+        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

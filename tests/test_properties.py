@@ -209,3 +209,15 @@ def test_previous_in_order_matches_a_sorted_scan(spark):
         for i, r in enumerate(ordered):
             expected.append((r[0], r[1], r[2], r[3], ordered[i - 1][3] if i else None))
     assert_same_rows(got, expected)
+
+
+def test_dense_numbering_without_adaptive_execution(spark):
+    keys = [(i * 7919 % 5003, i) for i in range(5003)]
+    df = spark.createDataFrame(keys, "a int, b int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = number_rows(df, [F.col("a").asc(), F.col("b").asc()], "pos").toPandas().sort_values("pos")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert list(got["pos"]) == list(range(1, len(keys) + 1))
+    assert list(zip(got["a"], got["b"])) == sorted(keys)
