@@ -36,6 +36,27 @@ FROM (SELECT doc_id, unnest({_WORDS}) AS word FROM documents) WHERE word NOT IN
 """
 
 
+# Ids per posting-list chunk: a word found in every document of a billion-row
+# corpus becomes a thousand rows of at most 8 MB each instead of one 8 GB row.
+INDEX_IDS_PER_CHUNK = 1_000_000
+
+
+def inverted_index_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inverted index with each word's documents split into id-range chunks.
+
+    Same content as ``inverted_index`` but no row holds more than
+    ``INDEX_IDS_PER_CHUNK`` ids, so a word that appears everywhere never
+    becomes one huge row or one overloaded task.
+    """
+    return plans.inverted_index_chunked(_docs(spark, tables_dir), ids_per_chunk=INDEX_IDS_PER_CHUNK)
+
+
+INVERTED_INDEX_CHUNKS_SQL = f"""
+SELECT word, CAST(floor(doc_id / {INDEX_IDS_PER_CHUNK}) AS BIGINT) AS chunk, list_sort(list(DISTINCT doc_id)) AS doc_ids
+FROM (SELECT doc_id, unnest({_WORDS}) AS word FROM documents) WHERE word NOT IN ('and', 'or') GROUP BY ALL
+"""
+
+
 def vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct words of the corpus."""
     return plans.vocabulary(_docs(spark, tables_dir))
