@@ -39,8 +39,9 @@ def rare_item_pairs(groups: DataFrame, sets: DataFrame, similarity: Fraction) ->
     """Pairs from different components of ``groups (id, component)`` that can be similar.
 
     With items ordered from the rarest, two sets of that similarity share one of
-    each set's first ``n - ceil(similarity * n) + 1`` items.  Frequent items,
-    which unlike sets have in common, are thus never joined on.
+    each set's first ``n - ceil(similarity * n) + 1`` items, and from their first
+    common item on, both still have as many items as they must share.  Sets that
+    have only frequent items in common are thus never paired.
     """
     items = groups.join(sets, "id").select("id", "component", F.size("items").alias("n"), F.explode("items").alias("item"))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("holders"))
@@ -50,12 +51,13 @@ def rare_item_pairs(groups: DataFrame, sets: DataFrame, similarity: Fraction) ->
         .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("holders", "item")))
         .where((F.col("place") <= F.col("n") - least + 1) & (F.col("holders") > 1))
     )
-    one = first.select("item", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"))
-    two = first.select("item", F.col("id").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"))
-    ratio = lambda x, y: F.col(x) * similarity.denominator >= F.col(y) * similarity.numerator
+    side = lambda x: first.select(
+        "item", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"), (F.col("n") - F.col("place") + 1).alias(f"left_{x}")
+    )
     return (
-        one.join(two, "item")
-        .where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & ratio("na", "nb") & ratio("nb", "na"))
+        side("a").join(side("b"), "item")
+        .where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")))
+        .where(_alike(F.least("left_a", "left_b"), F.col("na") + F.col("nb"), similarity))
         .select("a", "b")
         .distinct()
     )
