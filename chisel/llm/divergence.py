@@ -138,7 +138,7 @@ def distribution_verdicts(
             yield pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance"])
 
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    noise = 1 / F.sqrt("n_words")  # how far chance alone takes a histogram of so many words
+    noise = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))  # how far chance alone takes a histogram of so many words
     within = lambda name, most: F.coalesce(F.col(name) <= most + noise, F.lit(True))
     near = within("class_distance", max_class_distance) & within("word_distance", max_word_distance)
     return (

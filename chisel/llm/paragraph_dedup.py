@@ -53,15 +53,20 @@ def paragraphs(text: Column | str) -> Column:
         hashes = WordHashes()
         order = np.cumprod(np.full(_SIZE, 0x9E3779B97F4A7C15, np.uint64))
         for texts in batches:
-            found: dict[str, list] = {"starts": [], "contents": [], "keys": []}
+            starts, items = [], [np.empty((0, _SIZE), np.uint64)]
             for t in texts:
                 shingles = window_hashes(hashes.of(lowered_words(t)), SHINGLE)
-                starts = paragraph_starts(shingles)
-                items = _items(shingles, starts)
-                found["starts"].append(starts.astype(np.int32))
-                found["contents"].append((items * order).sum(axis=1, dtype=np.uint64).view(np.int64))
-                found["keys"].append(band_keys(circulant_minhashes(items, BANDS * ROWS), ROWS).ravel() if len(starts) else np.empty(0, np.int64))
-            yield pd.DataFrame(found)
+                starts.append(paragraph_starts(shingles).astype(np.int32))
+                if len(starts[-1]):
+                    items.append(_items(shingles, starts[-1]))
+            # Signatures of all texts at once: most texts have few paragraphs.
+            rows = np.concatenate(items)
+            ends = np.cumsum([len(x) for x in starts])[:-1]
+            contents = (rows * order).sum(axis=1, dtype=np.uint64).view(np.int64)
+            keys = band_keys(circulant_minhashes(rows, BANDS * ROWS), ROWS)
+            yield pd.DataFrame(
+                {"starts": starts, "contents": np.split(contents, ends), "keys": [x.ravel() for x in np.split(keys, ends)]}
+            )
 
     return cut(text)
 
@@ -92,7 +97,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     passages; rows that repeat an id count as one document.
     """
     plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    cut = plain.select("id", paragraphs("text").alias("p")).select("id", "p.*")
+    cut = stored(plain.select("id", paragraphs("text").alias("p")).select("id", "p.*").where(F.size("starts") > 0), "paragraphs")
     places = cut.select("id", "starts", "contents", F.posexplode("keys").alias("i", "key"))
     index = F.floor(F.col("i") / BANDS).cast("int")
     places = places.select("key", "id", F.get("starts", index).alias("start"), F.get("contents", index).alias("content"))

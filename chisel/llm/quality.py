@@ -112,7 +112,7 @@ def quality_scores(
     known = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min(F.col(label).cast("double")).alias("label"))
     training = stored(shapes.join(known, "id").select(array_to_vector("shape").alias("features"), "label"), "training")
     if training.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=1e-3, maxIter=50).fit(training)
+        model = LogisticRegression(regParam=1e-3, maxIter=25).fit(training)
         scores = model.transform(shapes.withColumn("features", array_to_vector("shape"))).withColumn("evidence", vector_to_array("probability")[1])
     else:
         scores = shapes.withColumn("evidence", F.lit(1.0))

@@ -82,7 +82,7 @@ def circulant_minhashes(sets: np.ndarray, coordinates: int) -> np.ndarray:
 
 def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
     """A 64-bit key for each band of ``rows`` coordinates along the last axis; each band has keys of its own."""
-    bands = signature.reshape(*signature.shape[:-1], -1, rows).astype(np.uint64)
+    bands = signature.reshape(*signature.shape[:-1], signature.shape[-1] // rows, rows).astype(np.uint64)
     keys = np.arange(1, bands.shape[-2] + 1, dtype=np.uint64) * np.uint64(_MULTIPLIER) + np.zeros(bands.shape[:-1], np.uint64)
     for i in range(rows):
         keys = (keys ^ bands[..., i]) * np.uint64(0xBF58476D1CE4E5B9)
