@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chisel.operators.sampling import file_row_draw
 from chisel.operators.sampling import shuffle_rows as shuffle
 from chisel.plans import movies as plans
 from chisel.sources.files import read_csv
@@ -168,7 +169,7 @@ SELECT user_id, movie_id, start_ts, end_ts FROM views
 
 def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The views in a random order, seed 11."""
-    return shuffle(Tables(spark, tables_dir).views, seed=11)
+    return shuffle(Tables(spark, tables_dir).views, seed=11, draw=file_row_draw(11))
 
 
 SHUFFLE_ROWS_SQL = """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chisel.operators.sampling import file_row_draw, sample_fraction, sample_n
 from chisel.plans import sensors as plans
 from chisel.sources.files import read_key_value
 from chisel.sources.sinks import write_binned, write_partitioned, write_text
@@ -137,7 +138,7 @@ def temperature_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _readings(spark, tables_dir).where(F.col("temperature").isNotNull()).select("sensor_id", "ts", "temperature")
     path = fresh_dir(spark, "temperature_bins")
     write_binned(rows, path, plans.temperature_bin(30.0))
-    return spark.read.parquet(path).select("sensor_id", "ts", "temperature", "bin")
+    return spark.read.schema("sensor_id string, ts timestamp, temperature double, bin string").parquet(path)
 
 
 TEMPERATURE_BINS_SQL = """
@@ -218,16 +219,12 @@ FROM sensor_readings WHERE pm10 IS NOT NULL GROUP BY sensor_id
 
 def sample_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 1 % Bernoulli sample of the readings, seed 7."""
-    from chisel.operators.sampling import sample_fraction
-
-    return sample_fraction(_readings(spark, tables_dir), 0.01, seed=7)
+    return sample_fraction(_readings(spark, tables_dir), 0.01, seed=7, draw=file_row_draw(7))
 
 
 def sample_n_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly 1000 readings drawn without replacement, seed 7."""
-    from chisel.operators.sampling import sample_n
-
-    return sample_n(_readings(spark, tables_dir), 1000, seed=7)
+    return sample_n(_readings(spark, tables_dir), 1000, seed=7, draw=file_row_draw(7))
 
 
 def load_readings(spark: SparkSession, source: DataFrame, table: str, quarantine: str) -> DataFrame:

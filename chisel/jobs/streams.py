@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chisel.sources.tables import SCHEMAS, Tables
 from chisel.streaming import combine, prices, stations, totals
 from chisel.streaming.runner import file_stream, finish, read_changelog, write_append, write_batches, write_changelog
-from chisel.workspace import fresh_dir, path_exists
+from chisel.workspace import fresh_dir, is_folder, path_exists
 
 # First instant of the quote stream; earlier ticks form the price history.
 QUOTE_CUTOFF = dt.datetime(2024, 6, 6, tzinfo=dt.timezone.utc)
@@ -30,12 +30,16 @@ STATION_LATENESS = "20 minutes"
 QUOTE_LATENESS = "15 minutes"
 
 
-# Files per micro-batch: a backlog is worked off in bounded batches, also under availableNow.
-MAX_FILES_PER_BATCH = 1000
-
-
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return file_stream(spark, tables_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files_per_trigger=MAX_FILES_PER_BATCH)
+    """A stored table as a stream, be it one file or a folder of files.
+
+    A backlog is one micro-batch: cut into several, its watermark would drop rows
+    of files that come out of time order.
+    """
+    table = f"{tables_dir}/{name}.parquet"
+    if is_folder(spark, table):
+        return file_stream(spark, table, SCHEMAS[name])
+    return file_stream(spark, tables_dir, SCHEMAS[name], glob=f"{name}.parquet")
 
 
 def _base(spark: SparkSession, label: str, base: str | None) -> str:
@@ -136,8 +140,8 @@ def price_anomalies(spark: SparkSession, tables_dir: str, base: str | None = Non
     base = _base(spark, "price_anomalies", base)
     quotes = Tables(spark, tables_dir).stock_quotes
     # The history is summarised once into a table, kept for restarts; the stream joins that table.
-    if not path_exists(spark, f"{base}/ranges"):
-        prices.price_ranges(quotes.where(F.col("ts") < F.lit(QUOTE_CUTOFF))).write.parquet(f"{base}/ranges")
+    if not path_exists(spark, f"{base}/ranges/_SUCCESS"):
+        prices.price_ranges(quotes.where(F.col("ts") < F.lit(QUOTE_CUTOFF))).write.mode("overwrite").parquet(f"{base}/ranges")
     ranges = spark.read.schema("stock_id string, lo double, hi double").parquet(f"{base}/ranges")
     ticks = _stream(spark, tables_dir, "stock_quotes").where(F.col("ts") >= F.lit(QUOTE_CUTOFF))
     finish(write_changelog(prices.price_anomalies(ticks, ranges, "60 seconds", QUOTE_LATENESS), f"{base}/out", f"{base}/checkpoint"))

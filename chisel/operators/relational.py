@@ -85,11 +85,6 @@ def semi_join(left: DataFrame, right: DataFrame, on: On) -> DataFrame:
     return left.join(right, on, "left_semi")
 
 
-def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All pairs.  Its output is the product of the inputs: use it on bounded inputs only."""
-    return left.crossJoin(right)
-
-
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_value: str) -> DataFrame:
     """Per key, the list of values from each side; either list may be empty, never NULL.
 

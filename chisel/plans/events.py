@@ -12,5 +12,7 @@ def event_props(events: DataFrame) -> DataFrame:
     ``k`` is NULL when ``props`` is NULL or not a JSON object, lacks ``k``, or
     holds a ``k`` that is not an integer; parsing is JVM-side and per row.
     """
-    parsed = F.from_json("props", "k bigint", {"mode": "PERMISSIVE"})
-    return events.select("event_id", parsed["k"].alias("k"))
+    # As the only element of an array, so that text after the object makes it invalid.
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), "props", F.lit("]")), "array<struct<k: bigint>>", strict)
+    return events.select("event_id", F.when(F.size(parsed) == 1, F.get(parsed, 0)["k"]).alias("k"))

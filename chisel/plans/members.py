@@ -65,7 +65,7 @@ def aged_profiles(members: DataFrame, gender: str = "male", ref_year: int = 2024
         "user_id", "name", (F.lit(ref_year) - F.col("birth_year") + 1).cast("int").alias("age_next")
     )
     order = [F.col("age_next").desc(), F.col("name").asc_nulls_last(), F.col("user_id").asc()]
-    return number_rows(rows, order, "position").select("position", "user_id", "name", "age_next")
+    return number_rows(rows, order, "position", materialize=False).select("position", "user_id", "name", "age_next")
 
 
 def recurring_names(members: DataFrame, min_count: int = 2, ref_year: int = 2024) -> DataFrame:

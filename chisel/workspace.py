@@ -41,8 +41,18 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark).rstrip("/"), *parts, uuid.uuid4().hex])
 
 
+def _located(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in its file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    system, at = _located(spark, path)
+    return system.exists(at)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    system, at = _located(spark, path)
+    return system.exists(at) and system.getFileStatus(at).isDirectory()
