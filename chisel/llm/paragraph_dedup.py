@@ -5,7 +5,7 @@ the layout: a paragraph is 20 consecutive words starting where the text itself
 chooses, at the smallest hash among 31 successive places.  Any 50 words that two
 documents share then hold a paragraph which both of them cut alike.  Paragraphs
 are banded by MinHash, compared by exact Jaccard similarity and clustered; the
-earliest of a cluster is kept.
+first document of a cluster keeps its passage.
 """
 
 from __future__ import annotations
@@ -90,8 +90,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
 
     Paragraphs whose five-word shingles have a Jaccard similarity of at least
     ``similarity`` are linked, and links form clusters.  Overlapping and
-    neighbouring repeated paragraphs of a document make one passage.  A cluster's
-    earliest place, by id and word, is kept.  Every passage of 50 words or more
+    neighbouring repeated paragraphs of a document make one passage.  The document
+    with the smallest id keeps a cluster's passages.  Every passage of 50 words or more
     that is repeated word for word is found, and shorter ones, from 20 words on,
     where a paragraph falls into them.  Null texts and rows without an id have no
     passages; rows that repeat an id count as one document.
@@ -119,8 +119,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     links = similar_links(hits.select("key", F.col("content").alias("id")).distinct(), sets_of, similarity)
     found = hits.select("id", "start", "content").distinct().join(components(links).withColumnRenamed("id", "content"), "content", "left")
     found = stored(found.select("id", "start", F.coalesce("component", "content").alias("cluster")), "found")
-    clusters = found.groupBy("cluster").agg(F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last")).where("first.id < last")
-    marked = found.join(clusters, "cluster").select("id", "start", "cluster", (F.struct("id", "start") == F.col("first")).alias("kept"))
+    clusters = found.groupBy("cluster").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    marked = found.join(clusters, "cluster").select("id", "start", "cluster", (F.col("id") == F.col("first")).alias("kept"))
     # Places chosen within one shared passage are at most PLACES words apart.
     by_doc = Window.partitionBy("id", "kept").orderBy("start")
     begins = F.coalesce((F.col("start") - F.lag("start").over(by_doc) > PLACES).cast("int"), F.lit(1))
