@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chisel.functions import utc_date
 from chisel.sources.tables import SCHEMAS, Tables
 from chisel.streaming import combine, prices, stations, totals
 from chisel.streaming.runner import file_stream, finish, read_changelog, write_append, write_batches, write_changelog
@@ -174,8 +175,8 @@ FROM stock_quotes GROUP BY stock_id
 
 def last_price_state(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Latest price per stock by event time, with the number of distinct tick times."""
-    stream = prices.last_price_state(_stream(spark, tables_dir, "stock_quotes"), QUOTE_LATENESS)
-    return _changelog_job(spark, "last_price_state", stream, ["stock_id"], prices.LAST_PRICE_SCHEMA, base)
+    stream = prices.hourly_last_prices(_stream(spark, tables_dir, "stock_quotes"), QUOTE_LATENESS)
+    return prices.last_prices(_changelog_job(spark, "last_price_state", stream, ["stock_id", "hour"], prices.HOURLY_PRICE_SCHEMA, base))
 
 
 LAST_PRICE_STATE_SQL = """
@@ -219,6 +220,38 @@ SELECT word, count(*) AS n FROM (
 """
 
 
+def streaming_weekly_words(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Word counts of the patch descriptions of each release week, Monday to Sunday."""
+    # Patches arrive in any order of release, so no week is ever closed.
+    patches = _stream(spark, tables_dir, "patches").withColumn("at", F.timestamp_seconds(F.unix_date("released") * 86_400))
+    stream = totals.windowed_word_count(patches, "at", "description", "7 days", start="4 days")
+    stream = stream.select(utc_date("window_start").alias("week_start"), "word", "n")
+    return _changelog_job(spark, "weekly_words", stream, ["week_start", "word"], "week_start date, word string, n bigint", base)
+
+
+STREAMING_WEEKLY_WORDS_SQL = r"""
+SELECT week_start, word, count(*) AS n FROM (
+  SELECT CAST(date_trunc('week', released) AS DATE) AS week_start,
+         unnest(list_filter(regexp_split_to_array(lower(description), '[ \t\n\r\f\v]+'), lambda x: x <> '')) AS word
+  FROM patches WHERE released IS NOT NULL) GROUP BY 1, 2
+"""
+
+
+def sliding_window_reports(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Every station report once for each one-hour window, sliding by 15 minutes, that holds it."""
+    base = _base(spark, "sliding_window_reports", base)
+    rows = totals.sliding_rows(_stream(spark, tables_dir, "station_status"), "ts", "1 hour", "15 minutes")
+    columns = ["station_id", "ts", "free_slots", "used_slots"]
+    rows = rows.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *columns)
+    finish(write_append(rows, f"{base}/out", f"{base}/checkpoint"))
+    return spark.read.schema(f"window_start timestamp, window_end timestamp, {SCHEMAS['station_status']}").parquet(f"{base}/out").select(rows.columns)
+
+
+SLIDING_WINDOW_REPORTS_SQL = f"""
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, station_id, ts, free_slots, used_slots FROM ({_QUARTER_STARTS})
+"""
+
+
 def per_batch_price_ranges(batch: DataFrame, batch_id: int) -> DataFrame:
     """Ticks, lowest and highest price per stock within one micro-batch."""
     return batch.groupBy("stock_id").agg(
@@ -278,20 +311,20 @@ WHERE f.free_slots = 0 AND e.used_slots = 0
 
 STREAM_WINDOW_COGROUP_SQL = """
 SELECT make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) * 3600000000 AS BIGINT)) AS window_start, station_id,
-       coalesce(list_sort(list(CAST(free_slots AS VARCHAR)) FILTER (WHERE free_slots IS NOT NULL)), CAST([] AS VARCHAR[])) AS free_slots_a,
-       coalesce(list_sort(list(CAST(used_slots AS VARCHAR)) FILTER (WHERE used_slots IS NOT NULL)), CAST([] AS VARCHAR[])) AS used_slots_b
-FROM station_status GROUP BY 1, 2
+       coalesce(list_sort(list(free_slots) FILTER (WHERE free_slots IS NOT NULL)), CAST([] AS INTEGER[])) AS free_slots,
+       coalesce(list_sort(list(used_slots) FILTER (WHERE used_slots IS NOT NULL)), CAST([] AS INTEGER[])) AS used_slots
+FROM station_status WHERE free_slots IS NOT NULL OR used_slots IS NOT NULL GROUP BY 1, 2
 """
 
 
 def stream_window_cogroup(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
     """Per station and hour, the free-slot readings and the used-slot readings as two lists."""
-    free = _stream(spark, tables_dir, "station_status").select("station_id", "ts", "free_slots")
-    used = _stream(spark, tables_dir, "station_status").select("station_id", "ts", "used_slots")
+    free = _stream(spark, tables_dir, "station_status").where("free_slots IS NOT NULL")
+    used = _stream(spark, tables_dir, "station_status").where("used_slots IS NOT NULL")
     stream = combine.stream_window_cogroup(free, used, ["station_id"], "ts", "1 hour", "free_slots", "used_slots", STATION_LATENESS)
     return _changelog_job(
         spark, "stream_window_cogroup", stream, ["window_start", "station_id"],
-        "window_start timestamp, station_id bigint, free_slots_a array<string>, used_slots_b array<string>", base
+        "window_start timestamp, station_id bigint, free_slots array<int>, used_slots array<int>", base
     )
 
 
@@ -332,3 +365,15 @@ SELECT station_id, make_timestamp(CAST(floor(epoch_us(ts) / 3600000000) * 360000
        count(*) AS n_changes, avg(change) AS mean_change, count(*) FILTER (WHERE change < 0) AS n_emptying
 FROM c WHERE change IS NOT NULL GROUP BY 1, 2
 """
+
+
+def stock_max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest fall of each stock's price from an earlier peak (a batch job)."""
+    return prices.max_drawdown(Tables(spark, tables_dir).stock_quotes)
+
+
+STOCK_MAX_DRAWDOWN_SQL = """
+WITH q AS (SELECT stock_id, ts, max(price) AS price FROM stock_quotes WHERE price IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT stock_id, price, max(price) OVER (PARTITION BY stock_id ORDER BY ts) AS peak FROM q)
+SELECT stock_id, max((peak - price) / peak * 100) AS drawdown_pct FROM p WHERE peak > 0 GROUP BY stock_id
+"""

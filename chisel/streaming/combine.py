@@ -45,17 +45,16 @@ def stream_window_cogroup(
 ) -> DataFrame:
     """Per key and tumbling window, the list of ``a_value`` from ``a`` and of ``b_value`` from ``b``.
 
-    The two streams are tagged, unioned and grouped once; each list is sorted.
+    The two streams are unioned and grouped once; each list keeps its type and
+    order.  The two value columns must have different names.
     """
-    tagged = a.select(*keys, ts, F.lit(1).alias("_side"), F.col(a_value).cast("string").alias("_v")).unionByName(
-        b.select(*keys, ts, F.lit(2).alias("_side"), F.col(b_value).cast("string").alias("_v"))
-    )
+    both = a.select(*keys, ts, a_value).unionByName(b.select(*keys, ts, b_value), allowMissingColumns=True)
     return (
-        tagged.withWatermark(ts, lateness)
+        both.withWatermark(ts, lateness)
         .groupBy(F.window(ts, window).alias("w"), *keys)
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("_side") == 1, F.col("_v")))).alias(f"{a_value}_a"),
-            F.sort_array(F.collect_list(F.when(F.col("_side") == 2, F.col("_v")))).alias(f"{b_value}_b"),
+            F.sort_array(F.collect_list(a_value)).alias(a_value),
+            F.sort_array(F.collect_list(b_value)).alias(b_value),
         )
-        .select(F.col("w.start").alias("window_start"), *keys, f"{a_value}_a", f"{b_value}_b")
+        .select(F.col("w.start").alias("window_start"), *keys, a_value, b_value)
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chisel.functions import variation_pct
+from chisel.streaming.state import update_state
 
 
 def price_swings(ticks: DataFrame, window: str = "30 seconds", pct: float = 0.5, lateness: str = "10 minutes") -> DataFrame:
@@ -52,65 +53,50 @@ def running_tick_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-LAST_PRICE_SCHEMA = "stock_id string, last_ts timestamp, last_price double, n_updates bigint"
-_STATE_SCHEMA = "last_us long, last_price double, n_updates long, recent array<long>"
+HOURLY_PRICE_SCHEMA = "stock_id string, hour bigint, last_ts timestamp, last_price double, n_updates bigint"
 
 
-def last_price_state(ticks: DataFrame, memory: str = "15 minutes") -> DataFrame:
-    """Per stock: the latest tick by event time, its price, and the number of distinct tick times.
+def hourly_last_prices(ticks: DataFrame, lateness: str = "15 minutes") -> DataFrame:
+    """Per stock and UTC hour: the latest tick by event time, its price, and the number of distinct tick times.
 
-    The state keeps the latest time and price and the tick times of the last
-    ``memory`` before it, so a late repeat of a known time is not counted
-    twice and a late tick never replaces a newer one; ``memory`` should cover
-    the lateness the source allows, and bounds the state per stock.  Among ticks sharing the
-    latest time, the largest price is kept.
+    The state of an hour holds its tick times, so a repeated tick is not counted
+    twice and a late one never replaces a newer one; it goes once the watermark
+    has passed the hour.  Keys by hour spread a busy stock over tasks.  Among
+    ticks sharing the latest time, the largest price is kept.
     """
-    horizon = int(pd.Timedelta(memory).total_seconds() * 1_000_000)
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            last_us, last_price, n, recent = state.get
-            seen = set(recent or [])
-        else:
-            last_us, last_price, n, seen = None, None, 0, set()
-        for pdf in batches:
-            pdf = pdf[pdf["price"].notna()]
-            if pdf.empty:
-                continue
-            us = pdf["_us"].astype("int64")
-            for t in set(us.tolist()) - seen:
-                seen.add(t)
-                n += 1
-            top = int(us.max())
-            top_price = float(pdf.loc[us == top, "price"].max())
-            if last_us is None or top > last_us:
-                last_us, last_price = top, top_price
-            elif top == last_us:
-                last_price = max(last_price, top_price)
-        if last_us is None:
+        if state.hasTimedOut:
+            state.remove()
             return
-        seen = [t for t in seen if t >= last_us - horizon]
-        state.update((last_us, last_price, n, seen))
-        yield pd.DataFrame(
-            {
-                "stock_id": [key[0]],
-                "last_us": [last_us],
-                "last_price": [last_price],
-                "n_updates": [n],
-            }
-        )
+        last_us, last_price, times = state.get if state.exists else (-1, 0.0, [])
+        times = set(times)
+        for batch in batches:
+            times.update(batch["us"].tolist())
+            top = int(batch["us"].max())
+            price = float(batch.loc[batch["us"] == top, "price"].max())
+            last_us, last_price = max((last_us, last_price), (top, price))
+        state.update((last_us, last_price, sorted(times)))
+        state.setTimeoutTimestamp(max((int(key[1]) + 1) * 3_600_000, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({"stock_id": [key[0]], "hour": [key[1]], "last_us": [last_us], "last_price": [last_price], "n_updates": [len(times)]})
+
+    priced = ticks.where(F.col("price").isNotNull()).withWatermark("ts", lateness)
+    latest = update_state(
+        priced.select("stock_id", F.floor(F.unix_seconds("ts") / 3600).alias("hour"), "ts", F.unix_micros("ts").alias("us"), "price"),
+        ["stock_id", "hour"],
+        update,
+        "stock_id string, hour bigint, last_us bigint, last_price double, n_updates bigint",
+        "last_us bigint, last_price double, times array<bigint>",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    return latest.select("stock_id", "hour", F.timestamp_micros("last_us").alias("last_ts"), "last_price", "n_updates")
 
-    return (
-        ticks.select("stock_id", "price", F.unix_micros("ts").alias("_us"))
-        .groupBy("stock_id")
-        .applyInPandasWithState(
-            update,
-            outputStructType="stock_id string, last_us long, last_price double, n_updates long",
-            stateStructType=_STATE_SCHEMA,
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .select("stock_id", F.timestamp_micros("last_us").alias("last_ts"), "last_price", "n_updates")
+
+def last_prices(hours: DataFrame) -> DataFrame:
+    """Per stock, the latest price and the number of distinct tick times, from ``hourly_last_prices``."""
+    last = F.max(F.struct("last_ts", "last_price"))
+    return hours.groupBy("stock_id").agg(
+        last["last_ts"].alias("last_ts"), last["last_price"].alias("last_price"), F.sum("n_updates").alias("n_updates")
     )
 
 
@@ -151,3 +137,29 @@ def daily_ohlc(ticks: DataFrame) -> DataFrame:
         F.max_by("price", F.struct("ts", "price")).alias("close"),
         F.count(F.lit(1)).alias("n_ticks"),
     )
+
+
+def max_drawdown(ticks: DataFrame) -> DataFrame:
+    """Per stock, the largest fall from a price to one of the same or a later time, in percent.
+
+    Prices are taken as positive; ticks sharing a time count as one, with the
+    largest price.  Each day of a stock is ordered by itself and then meets the
+    highest price of the days before it, so a busy stock is spread over tasks.
+    """
+    from chisel.functions import utc_date
+
+    times = ticks.where(F.col("price").isNotNull()).groupBy("stock_id", utc_date("ts").alias("day"), "ts").agg(F.max("price").alias("price"))
+    peak = F.max("price").over(Window.partitionBy("stock_id", "day").orderBy("ts"))
+    fall = lambda high, low: F.when(high > 0, (high - low) / high * 100)
+    days = (
+        times.withColumn("fall", fall(peak, F.col("price")))
+        .groupBy("stock_id", "day")
+        .agg(F.max("fall").alias("fall"), F.max("price").alias("high"), F.min("price").alias("low"))
+    )
+    earlier = F.max("high").over(Window.partitionBy("stock_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        days.withColumn("fall", F.greatest("fall", fall(earlier, F.col("low"))))
+        .groupBy("stock_id")
+        .agg(F.max("fall").alias("drawdown_pct"))
+        .where("drawdown_pct IS NOT NULL")
+    )

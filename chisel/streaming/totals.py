@@ -24,12 +24,12 @@ def running_word_count(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(F.explode(words(text)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def windowed_word_count(stream: DataFrame, ts: str, text: str = "text", duration: str = "10 seconds", lateness: str | None = None) -> DataFrame:
-    """Occurrences of each word per tumbling window of ``duration``."""
+def windowed_word_count(stream: DataFrame, ts: str, text: str = "text", duration: str = "10 seconds", lateness: str | None = None, start: str = "0 seconds") -> DataFrame:
+    """Occurrences of each word per tumbling window of ``duration``; windows begin ``start`` after 1970-01-01 UTC."""
     if lateness:
         stream = stream.withWatermark(ts, lateness)
     return (
-        stream.select(F.window(ts, duration).alias("w"), F.explode(words(text)).alias("word"))
+        stream.select(F.window(ts, duration, startTime=start).alias("w"), F.explode(words(text)).alias("word"))
         .groupBy("w", "word")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), "word", "n")

@@ -16,7 +16,7 @@ import pytest
 from chisel.sources.tables import SCHEMAS, Tables
 from chisel.streaming import prices, stations, totals
 from chisel.streaming.runner import file_stream, finish, read_changelog, write_append, write_changelog
-from chisel.jobs.streams import STATION_REPORT_COUNTS_SQL, STREAM_ZONE_PM10_DAILY_SQL
+from chisel.jobs.streams import STATION_REPORT_COUNTS_SQL, STREAM_ZONE_PM10_DAILY_SQL, transform_batches
 from tests._compare import assert_same_rows, duck, rows_of
 
 
@@ -59,8 +59,8 @@ def test_sliding_report_counts_survive_restart(spark, sf001, scratch):
 
 def test_last_price_over_many_batches(spark, sf001, scratch):
     got = _replay(
-        spark, scratch, sf001, "stock_quotes", prices.last_price_state, write_changelog,
-        lambda out: read_changelog(spark, out, ["stock_id"], prices.LAST_PRICE_SCHEMA), parts=6,
+        spark, scratch, sf001, "stock_quotes", prices.hourly_last_prices, write_changelog,
+        lambda out: prices.last_prices(read_changelog(spark, out, ["stock_id", "hour"], prices.HOURLY_PRICE_SCHEMA)), parts=6,
     )
     from chisel.jobs.streams import LAST_PRICE_STATE_SQL
 
@@ -125,3 +125,11 @@ def test_text_lines_stream_counts_words_per_window(spark, scratch):
 
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
     assert_same_rows(got, [(t0, "the", 2), (t0, "cat", 1), (t0, "dog", 1), (t0 + dt.timedelta(seconds=10), "cat", 1)])
+
+
+def test_price_ranges_of_batches_cover_all_ticks(spark, sf001):
+    from pyspark.sql import functions as F
+
+    totals_of = lambda df: df.agg(F.sum("n_ticks"), F.min("min_price"), F.max("max_price")).first()
+    ticks = Tables(spark, sf001).stock_quotes
+    assert totals_of(transform_batches(spark, sf001)) == ticks.agg(F.count(F.lit(1)), F.min("price"), F.max("price")).first()
