@@ -175,3 +175,15 @@ def shuffle_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 SHUFFLE_ROWS_SQL = """
 SELECT user_id, movie_id, start_ts, end_ts FROM views
 """
+
+
+def liked_or_watched_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every genre a member likes or has watched, each once."""
+    t = Tables(spark, tables_dir)
+    return plans.liked_or_watched_genres(t.preferences, t.views, t.movies)
+
+
+LIKED_OR_WATCHED_GENRES_SQL = """
+SELECT user_id, genre FROM preferences
+UNION SELECT v.user_id, m.genre FROM views v JOIN movies m ON m.movie_id = v.movie_id WHERE m.genre IS NOT NULL
+"""

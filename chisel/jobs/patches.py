@@ -18,18 +18,21 @@ def merge_installs(
 ) -> DataFrame:
     """Upsert a batch of installations into ``table``, keyed by server, patch and date.
 
-    Bad rows are appended to ``quarantine`` with a reason; good rows not yet in
-    the table are appended to it, partitioned by year of ``applied``.  The
-    anti join also matches on the partition column, so only the table's years
-    that the batch touches need to be read.  The table's file listing is fixed
+    Bad rows not yet in ``quarantine`` are appended to it with a reason; good rows
+    not yet in the table are appended to it, partitioned by year of ``applied``.
+    Only the table's years that the batch touches are read.  The table's file listing is fixed
     when the merge is planned, so appending to the table it reads is safe, and
     merging a batch that is already in the table adds nothing.  Returns the table.
     """
     good, bad = plans.validate_installs(batch, patches, servers)
+    if path_exists(spark, quarantine):
+        held = spark.read.schema(bad.schema).parquet(quarantine).distinct()
+        bad = bad.join(held, [bad[c].eqNullSafe(held[c]) for c in bad.columns], "left_anti")
     bad.write.mode("append").parquet(quarantine)
     keyed = good.withColumn("year", F.year("applied"))
     if path_exists(spark, table):
-        current = spark.read.schema(INSTALLS_SCHEMA).parquet(table)
+        years = [r[0] for r in batch.select(F.year("applied")).distinct().collect()]
+        current = spark.read.schema(INSTALLS_SCHEMA).parquet(table).where(F.col("year").isin(years))
         keyed = keyed.join(current, ["year", "server_id", "patch_id", "applied"], "left_anti")
     write_partitioned(keyed, table, ["year"], spread_by=["server_id", "patch_id"], mode="append")
     return spark.read.schema(INSTALLS_SCHEMA).parquet(table).select("server_id", "patch_id", "applied")
@@ -175,3 +178,18 @@ SELECT s.server_id, CAST(12 - coalesce(c.n, 0) AS INTEGER) AS months_without FRO
 LEFT JOIN (SELECT server_id, count(DISTINCT month(applied)) AS n FROM patch_installs
            WHERE year(applied) = 2021 GROUP BY server_id) c ON c.server_id = s.server_id
 """
+
+
+def server_patch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per server, the patches for its system that it lacks."""
+    t = Tables(spark, tables_dir)
+    return plans.server_patch_backlog(t.servers, t.patches, t.patch_installs)
+
+
+SERVER_PATCH_BACKLOG_SQL = """
+SELECT s.server_id, count(DISTINCT p.patch_id) AS n_missing, min(p.released) AS oldest_missing
+FROM (SELECT DISTINCT server_id, os FROM servers) s
+LEFT JOIN patches p ON p.os = s.os AND NOT EXISTS (
+  SELECT 1 FROM patch_installs i WHERE i.server_id = s.server_id AND i.patch_id = p.patch_id)
+GROUP BY s.server_id, s.os
+"""

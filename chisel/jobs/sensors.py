@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chisel.operators.sampling import file_row_draw, sample_fraction, sample_n
+from chisel.operators.sampling import file_row_draw, resample, sample_fraction, sample_n
 from chisel.plans import sensors as plans
 from chisel.sources.files import read_key_value
 from chisel.sources.sinks import write_binned, write_partitioned, write_text
@@ -277,3 +277,35 @@ g AS (SELECT sensor_id, m, lag(m) OVER (PARTITION BY sensor_id ORDER BY m) AS pr
 SELECT sensor_id, make_timestamp(CAST((prev + 1) * 60000000 AS BIGINT)) AS gap_start, CAST(m - prev - 1 AS BIGINT) AS missing_minutes
 FROM g WHERE m - prev - 1 > 5
 """
+
+
+def zone_pm10_exceedance_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone, stretches of hours whose mean PM10 stays above 50 µg/m³."""
+    return plans.zone_exceedance_episodes(_readings(spark, tables_dir), LIMIT)
+
+
+ZONE_PM10_EXCEEDANCE_EPISODES_SQL = """
+WITH h AS (SELECT zone, CAST(floor(epoch_us(ts) / 3600000000) AS BIGINT) AS hour FROM sensor_readings
+           WHERE pm10 IS NOT NULL GROUP BY 1, 2 HAVING round(avg(pm10), 6) > 50),
+r AS (SELECT zone, hour, hour - row_number() OVER (PARTITION BY zone ORDER BY hour) AS run FROM h)
+SELECT zone, make_timestamp(min(hour) * 3600000000) AS start_ts, count(*) AS n_hours FROM r GROUP BY zone, run
+"""
+
+
+def hot_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings above 30 °C; those at or below it are written beside them."""
+    base = fresh_dir(spark, "hot_readings")
+    readings = _readings(spark, tables_dir)
+    plans.readings_at_most(readings, "temperature", 30.0).write.parquet(f"{base}/at_most")
+    plans.readings_above(readings, "temperature", 30.0).write.parquet(f"{base}/above")
+    return spark.read.schema(SCHEMAS["sensor_readings"]).parquet(f"{base}/above")
+
+
+HOT_READINGS_SQL = """
+SELECT sensor_id, zone, ts, pm10, temperature FROM sensor_readings WHERE temperature > 30
+"""
+
+
+def resample_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As many readings as are stored, drawn at random with replacement."""
+    return resample(_readings(spark, tables_dir), seed=7)

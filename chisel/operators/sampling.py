@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chisel.operators.ordering import number_rows
+
 _UNIT = 2**53
 
 
@@ -41,3 +43,17 @@ def sample_n(df: DataFrame, n: int, seed: int, draw: Column | None = None) -> Da
 def shuffle_rows(df: DataFrame, seed: int, draw: Column | None = None) -> DataFrame:
     """Randomly reorder all rows by their draws, as a distributed sort."""
     return df.withColumn("_key", F.rand(seed) if draw is None else draw).orderBy("_key").select(*df.columns)
+
+
+def resample(df: DataFrame, seed: int, n: int | None = None) -> DataFrame:
+    """Exactly ``n`` rows drawn with replacement from a table read from files, by default as many as it has.
+
+    Rows are numbered by file and place, and each draw picks a number, so the
+    sample is the same however Spark splits the files.
+    """
+    place = [F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    numbered = number_rows(df.select(*df.columns, *place), [F.col("_file"), F.col("_row")], "_number", materialize=False)
+    rows = numbered.count()
+    picks = df.sparkSession.range(n if n is not None and rows else rows)
+    picks = picks.select((F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(rows, 1))) + 1).alias("_number"))
+    return numbered.join(picks, "_number").select(*df.columns)

@@ -9,10 +9,11 @@ execution to split skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chisel.functions import in_period, utc_year
+from chisel.operators.relational import union_distinct
 
 
 def classify_views(views: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,11 +68,12 @@ def profile_updates(
     views: DataFrame, movies: DataFrame, preferences: DataFrame, threshold: float = 0.5, min_views: int = 5
 ) -> DataFrame:
     """For misleading profiles, unliked genres watched at least ``min_views`` times."""
-    g = _genre_views_with_taste(views, movies, preferences)
-    users = misleading_profiles(views, movies, preferences, threshold).select("user_id")
+    user = Window.partitionBy("user_id")
+    unliked = F.sum(F.when(~F.col("liked"), F.col("n")).otherwise(0)).over(user)
     return (
-        g.where(~F.col("liked") & F.col("genre").isNotNull() & (F.col("n") >= min_views))
-        .join(users, "user_id", "left_semi")
+        _genre_views_with_taste(views, movies, preferences)
+        .withColumn("share", unliked / F.sum("n").over(user))
+        .where((F.col("share") > threshold) & ~F.col("liked") & F.col("genre").isNotNull() & (F.col("n") >= min_views))
         .select("user_id", "genre", F.col("n").cast("bigint").alias("n_views"))
     )
 
@@ -150,6 +152,11 @@ def liked_unwatched_genres(preferences: DataFrame, views: DataFrame, movies: Dat
     return liked_pairs(preferences).subtract(watched_pairs(views, movies))
 
 
+def liked_or_watched_genres(preferences: DataFrame, views: DataFrame, movies: DataFrame) -> DataFrame:
+    """Genres a member likes or has watched, each once."""
+    return union_distinct(preferences.select("user_id", "genre"), watched_pairs(views, movies))
+
+
 def unwatched_preference_rows(preferences: DataFrame, views: DataFrame, movies: DataFrame) -> DataFrame:
     """Preference rows whose pair was never watched; every copy of a watched pair goes."""
     watched = (

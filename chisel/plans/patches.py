@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chisel.functions import in_period
@@ -177,3 +177,29 @@ def unpatched_months(servers: DataFrame, installs: DataFrame, year: int = 2021)
     return servers.select("server_id").join(months, "server_id", "left").select(
         "server_id", (F.lit(12) - F.coalesce("_n", F.lit(0))).cast("int").alias("months_without")
     )
+
+
+def server_patch_backlog(servers: DataFrame, patches: DataFrame, installs: DataFrame) -> DataFrame:
+    """Per server, how many patches for its system it lacks and the release date of the oldest.
+
+    Patches are ranked by release within their system.  The oldest one missing
+    on a server is the first gap in the ranks it has, so servers never meet the
+    patches they lack.
+    """
+    due = patches.where(F.col("os").isNotNull()).groupBy("os", "patch_id").agg(F.min("released").alias("released"))
+    ranked = due.withColumn("place", F.row_number().over(Window.partitionBy("os").orderBy(F.col("released").asc_nulls_last(), "patch_id")))
+    machines = servers.select("server_id", "os").distinct()
+    held = installs.select("server_id", "patch_id").distinct().join(machines, "server_id").join(ranked, ["os", "patch_id"])
+    nth = F.row_number().over(Window.partitionBy("server_id", "os").orderBy("place"))
+    have = held.withColumn("nth", nth).groupBy("server_id", "os").agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.when(F.col("place") != F.col("nth"), F.col("nth"))).alias("gap")
+    )
+    totals = ranked.groupBy("os").agg(F.count(F.lit(1)).alias("total"))
+    n = F.coalesce("n", F.lit(0))
+    return (
+        machines.join(totals, "os", "left")
+        .join(have, ["server_id", "os"], "left")
+        .select("server_id", "os", (F.coalesce("total", F.lit(0)) - n).alias("n_missing"), F.coalesce("gap", n + 1).alias("place"))
+        .join(ranked, ["os", "place"], "left")
+        .select("server_id", "n_missing", F.col("released").alias("oldest_missing"))
+    )

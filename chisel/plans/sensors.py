@@ -155,10 +155,10 @@ def zone_pm10_percentiles(readings: DataFrame, accuracy: int = 10_000) -> DataFr
 def reading_quality_counters(readings: DataFrame, limit: float = 50.0) -> DataFrame:
     """One row of data-quality counters over the raw readings.
 
-    One shuffle on ``(sensor_id, ts)``: each key's rows are counted, their
-    distinct versions counted, and the per-key figures summed.
+    The rows are shuffled once, on ``(sensor_id, ts)``: each key's rows and their
+    distinct versions are counted where they arrive, and the per-key figures summed.
     """
-    per_key = readings.groupBy("sensor_id", "ts").agg(
+    per_key = readings.repartition("sensor_id", "ts").groupBy("sensor_id", "ts").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("zone", "pm10", "temperature")).alias("versions"),
         F.count_if(F.col("pm10").isNull()).alias("null_pm10"),
@@ -244,3 +244,26 @@ def sensor_gap_runs(readings: DataFrame, min_missing: int = 5) -> DataFrame:
         (F.col("_m") - F.col("_prev") - 1).alias("missing_minutes"),
     )
     return gaps.where(F.col("missing_minutes") > min_missing)
+
+
+def zone_exceedance_episodes(readings: DataFrame, limit: float = 50.0) -> DataFrame:
+    """Per zone, the longest possible stretches of adjacent UTC hours whose mean PM10 is above ``limit``.
+
+    Means are rounded to six decimals; an hour without a PM10 value ends a
+    stretch.  Readings are averaged before the window, which sees one row per
+    zone and hour.
+    """
+    high = (
+        readings.where(F.col("pm10").isNotNull())
+        .groupBy("zone", F.floor(F.unix_seconds("ts") / 3600).alias("hour"))
+        .agg(F.avg("pm10").alias("mean"))
+        .where(F.round("mean", 6) > limit)
+    )
+    # Along adjacent hours, the hour and its rank rise together.
+    run = F.col("hour") - F.row_number().over(Window.partitionBy("zone").orderBy("hour"))
+    return (
+        high.withColumn("run", run)
+        .groupBy("zone", "run")
+        .agg(F.timestamp_seconds(F.min("hour") * 3600).alias("start_ts"), F.count(F.lit(1)).alias("n_hours"))
+        .select("zone", "start_ts", "n_hours")
+    )

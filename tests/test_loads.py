@@ -42,6 +42,9 @@ def test_install_merge_is_idempotent(spark, odd_dir, scratch):
     once = rows_of(merge_installs(spark, t.patch_installs, t.patches, t.servers, table, quarantine))
     again = rows_of(merge_installs(spark, t.patch_installs, t.patches, t.servers, table, quarantine))
     assert once == again
+    held = rows_of(spark.read.parquet(quarantine))
+    merge_installs(spark, t.patch_installs, t.patches, t.servers, table, quarantine)
+    assert rows_of(spark.read.parquet(quarantine)) == held
     assert max(once.values()) == 1
     reasons = {r.reason for r in spark.read.parquet(quarantine).select("reason").distinct().collect()}
     assert {"unknown_patch", "applied_before_release"} <= reasons

@@ -16,6 +16,7 @@ from chisel.operators.sequence import increasing_windows
 from chisel.operators.udf import apply_group_function
 from chisel.plans import custom, graph
 from chisel.plans.stations import station_distance_pairs
+from chisel.sources.tables import Tables
 from tests._compare import assert_same_rows, rows_of
 
 
@@ -221,3 +222,30 @@ def test_dense_numbering_without_adaptive_execution(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert list(got["pos"]) == list(range(1, len(keys) + 1))
     assert list(zip(got["a"], got["b"])) == sorted(keys)
+
+
+def test_resampling_draws_with_replacement_and_repeats(spark, sf001):
+    from chisel.jobs.sensors import resample_readings
+
+    readings = Tables(spark, sf001).sensor_readings
+    stored, first = rows_of(readings), rows_of(resample_readings(spark, sf001))
+    assert sum(first.values()) == sum(stored.values())
+    assert set(first) <= set(stored)
+    single = [row for row, n in stored.items() if n == 1]
+    missing = sum(row not in first for row in single)
+    assert abs(missing - 0.3679 * len(single)) <= 2.5 * len(single) ** 0.5
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert rows_of(resample_readings(spark, sf001)) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
+def test_friends_of_a_hub_are_paired_in_blocks(spark):
+    from chisel.plans.graph import potential_friend_lists
+
+    edges = spark.createDataFrame([(0, i) for i in range(1, 40)] + [(3, 50), (50, 51)], "user_a bigint, user_b bigint")
+    assert rows_of(potential_friend_lists(edges, block=7)) == rows_of(potential_friend_lists(edges))
+    got = {r.user_id: r.candidates for r in potential_friend_lists(edges, block=7).collect()}
+    assert got[1] == list(range(2, 40)) and got[0] == [50] and got[51] == [3]
