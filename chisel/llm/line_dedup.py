@@ -28,15 +28,18 @@ def _halves(words: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _variants(words: Column) -> Column:
-    """``(key, place)`` of the whole line (place -1) and of the line without the word at each place."""
-    hashes = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(_HASH_RANGE)))
-    total = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    variant = lambda left, total, place: F.struct(F.xxhash64(left, total).alias("key"), place.cast("int").alias("place"))
-    return F.concat(
-        F.array(variant(F.size(words), total, F.lit(-1))),
-        F.transform(hashes, lambda h, i: variant(F.size(words) - 1, total - h, i)),
-    )
+def _with_variants(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``form, place`` for the whole line (place -1) and for the line without the word at each place.
+
+    Word hashes and their sum are columns of their own: inside the last function
+    they would be computed again for every word.
+    """
+    hashed = lines.withColumn("hashes", F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(_HASH_RANGE))))
+    summed = hashed.withColumn("total", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a + b))
+    variant = lambda left, total, place: F.struct(F.xxhash64(left, total).alias("form"), place.cast("int").alias("place"))
+    size, total = F.size("hashes"), F.col("total")
+    forms = F.concat(F.array(variant(size, total, F.lit(-1))), F.transform("hashes", lambda h, i: variant(size - 1, total - h, i)))
+    return summed.select(*lines.columns, F.inline(forms))
 
 
 def _without(words: Column, place: Column) -> Column:
@@ -45,7 +48,7 @@ def _without(words: Column, place: Column) -> Column:
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """Keys of the ``lines (key, first, words)`` that have an earlier one within one edit."""
-    forms = stored(lines.select("key", "first", F.inline(_variants(F.col("words"))).alias("form", "place")), "variants")
+    forms = stored(_with_variants(lines).select("key", "first", "form", "place"), "variants")
     # The same word replaced: all such lines are one edit apart, so each is held against the earliest.
     replaced = forms.where("place >= 0")
     earliest = replaced.groupBy("form", "place").agg(F.min("first").alias("before"), F.min_by("key", "first").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -78,12 +81,13 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str =
     id and position, has the same words, or if it has at least ``min_words`` words
     and an earlier such line is one inserted, deleted or replaced word away.  Lines
     without words stay.  Rows that agree in id and text are one document and keep
-    the same lines; rows without an id come first.  A null text stays null.
+    the same lines; rows without an id come first.  A null text stays null.  A
+    column ``lines_removed`` of ``docs`` is replaced.
     """
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text)).alias("digest"))
     split = docs.select(row.alias("row"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
-    worded = split.select("row", "position", pieces("line").alias("words")).where(F.size("words") > 0)
-    keyed = worded.select(F.struct("row.id", "row.digest", "position").alias("at"), "words").select(
+    split = split.select(F.struct("row.id", "row.digest", "position").alias("at"), "line")
+    keyed = split.where(F.col("line").rlike(r"[^ \t\n\r\f\x0B]")).select("at", pieces("line").alias("words")).select(
         "at", F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b")).alias("key"), "words"
     )
     lines = stored(keyed.select("at", "key", F.when(F.size("words") >= min_words, _halves(F.col("words"))).alias("halves")), "lines")
@@ -93,8 +97,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str =
     shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     candidates = stored(halves.join(shared.select("half"), "half", "left_semi").select("key").distinct().join(firsts, "key"), "candidates")
     texts = stored(
-        keyed.join(candidates.select("key", F.col("first").alias("at")), ["key", "at"], "left_semi")
-        .select("key", F.col("at").alias("first"), "words").dropDuplicates(["key"]),
+        split.join(candidates.select("key", F.col("first").alias("at")), "at")
+        .dropDuplicates(["key"]).select("key", F.col("at").alias("first"), pieces("line").alias("words")),
         "candidate_lines",
     )
     near = stored(_near_repeats(texts), "near")
@@ -106,11 +110,14 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text: str =
     )
     removed = surplus.groupBy(F.struct("at.id", "at.digest").alias("row")).agg(F.collect_set("at.position").alias("places"))
     removed = removed.select(F.col("row.id").alias("_id"), F.col("row.digest").alias("_digest"), "places")
-    split_text = F.split(text, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split_text) - 1), F.col("places"))
-    rest = F.when(F.col("places").isNull(), F.col(text)).otherwise(F.array_join(F.transform(kept, lambda i: F.get(split_text, i)), "\n"))
-    match = (F.xxhash64(F.col(text)) == F.col("_digest")) & F.col(id_col).eqNullSafe(F.col("_id"))
-    return docs.join(removed, match, "left").select(
-        *[rest.alias(c) if c == text else F.col(c) for c in docs.columns],
+    # Columns of the documents stay in a struct, where no name of theirs can clash.
+    whole = docs.select(F.struct(*docs.columns).alias("_row"))
+    content = F.col("_row")[text]
+    match = (F.xxhash64(content) == F.col("_digest")) & F.col("_row")[id_col].eqNullSafe(F.col("_id"))
+    marked = whole.join(removed, match, "left").withColumn("_lines", F.when(F.col("places").isNotNull(), F.split(content, "\n")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("places"))
+    rest = F.when(F.col("places").isNull(), content).otherwise(F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
+    return marked.select(
+        *[(rest if c == text else F.col("_row")[c]).alias(c) for c in docs.columns if c != "lines_removed"],
         F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed"),
     )

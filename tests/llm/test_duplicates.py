@@ -136,7 +136,7 @@ def test_lines_equal_brute_force(spark):
 
 def test_odd_rows_of_the_line_operator(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "one line", "x"), (3, "one line", "x"), (4, "one line\nanother", None), (None, "null id", "x"), (5, "null id", "x")]
-    got = sorted(((r.doc_id or 0, r.text, r.lines_removed) for r in without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()), key=str)
+    got = sorted(((r.doc_id or 0, r.text, r.lines_removed) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string, places string")).collect()), key=str)
     assert got == [(0, "null id", 0), (1, None, 0), (2, "", 0), (3, "one line", 0), (3, "one line", 0), (4, "another", 1), (5, "", 1)]
 
 
