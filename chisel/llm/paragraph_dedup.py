@@ -5,7 +5,9 @@ the layout: a paragraph is 20 consecutive words starting where the text itself
 chooses, at the smallest hash among 31 successive places.  Any 50 words that two
 documents share then hold a paragraph which both of them cut alike.  Paragraphs
 are banded by MinHash, compared by exact Jaccard similarity and clustered; the
-first document of a cluster keeps its passage.
+first document of a cluster keeps its passage.  Around each repeated paragraph,
+every 20 consecutive words are then looked up, which shows where the shared text
+begins and ends.
 """
 
 from __future__ import annotations
@@ -85,6 +87,46 @@ def _shingles_at(text: Column | str, starts: Column | str) -> Column:
     return build(text, starts)
 
 
+def _windows_near(text: Column | str, starts: Column | str, clusters: Column | str) -> Column:
+    """Places less than ``PLACES`` from a start, a hash of the ``PARAGRAPH`` words at each, and the closest start's cluster."""
+
+    @F.pandas_udf("place array<int>, window array<bigint>, cluster array<bigint>")
+    def build(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for texts, places, marks in batches:
+            rows = []
+            for t, at, cluster in zip(texts, places, marks):
+                windows = window_hashes(hashes.of(lowered_words(t)), PARAGRAPH)
+                order = np.argsort(at)
+                at, cluster = at[order], cluster[order]
+                near = np.unique(at[:, None] + np.arange(1 - PLACES, PLACES))
+                near = near[(near >= 0) & (near < len(windows))]
+                after = np.searchsorted(at, near).clip(max=len(at) - 1)
+                before = (after - 1).clip(min=0)
+                closest = np.where(np.abs(at[after] - near) <= np.abs(at[before] - near), after, before)
+                rows.append((near.astype(np.int32), windows[near].view(np.int64), cluster[closest]))
+            yield pd.DataFrame(rows, columns=["place", "window", "cluster"])
+
+    return build(text, starts, clusters)
+
+
+def _shared_windows(plain: DataFrame, marked: DataFrame) -> DataFrame:
+    """``id, start, cluster, kept`` for every 20 words near a repeated paragraph that another document has there too.
+
+    Two documents that share 50 words cut a common paragraph at most 30 words from
+    either end, so these windows cover the shared words whole.
+    """
+    by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("start", "cluster")).alias("at"))
+    near = plain.join(by_doc, "id").select("id", _windows_near("text", "at.start", "at.cluster").alias("near"))
+    windows = stored(near.select("id", F.inline(F.arrays_zip("near.place", "near.window", "near.cluster"))), "windows")
+    shared = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("cluster").alias("cluster"))
+    return (
+        windows.select("id", "place", "window")
+        .join(shared.where("first < last"), "window")
+        .select("id", F.col("place").alias("start"), "cluster", (F.col("id") == F.col("first")).alias("kept"))
+    )
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text", similarity: float = 0.75) -> DataFrame:
     """``<id_col>, first_word, last_word, cluster, kept``: every passage that occurs in two documents or more.
 
@@ -92,8 +134,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     ``similarity`` are linked, and links form clusters.  Overlapping and
     neighbouring repeated paragraphs of a document make one passage.  The document
     with the smallest id keeps a cluster's passages.  Every passage of 50 words or more
-    that is repeated word for word is found, and shorter ones, from 20 words on,
-    where a paragraph falls into them.  Null texts and rows without an id have no
+    that is repeated word for word is found and covered from its first word to its
+    last, and shorter ones, from 20 words on, where a paragraph falls into them.
+    Next to a changed word, a rest of less than 20 equal words may be left out.  Null texts and rows without an id have no
     passages; rows that repeat an id count as one document.
     """
     plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
@@ -120,14 +163,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     found = hits.select("id", "start", "content").distinct().join(components(links).withColumnRenamed("id", "content"), "content", "left")
     found = stored(found.select("id", "start", F.coalesce("component", "content").alias("cluster")), "found")
     clusters = found.groupBy("cluster").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    marked = found.join(clusters, "cluster").select("id", "start", "cluster", (F.col("id") == F.col("first")).alias("kept"))
+    marked = stored(found.join(clusters, "cluster").select("id", "start", "cluster", (F.col("id") == F.col("first")).alias("kept")), "marked")
     # Places chosen within one shared passage are at most PLACES words apart.
     by_doc = Window.partitionBy("id", "kept").orderBy("start")
     begins = F.coalesce((F.col("start") - F.lag("start").over(by_doc) > PLACES).cast("int"), F.lit(1))
-    return (
-        marked.withColumn("begins", begins)
+    passages = (
+        marked.unionByName(_shared_windows(plain, marked))
+        .withColumn("begins", begins)
         .withColumn("passage", F.sum("begins").over(by_doc))
         .groupBy("id", "kept", "passage")
         .agg(F.min("start").alias("first_word"), (F.max("start") + PARAGRAPH - 1).alias("last_word"), F.min("cluster").alias("cluster"))
+    )
+    # Words that repeat an earlier document are not kept for the sake of a later one.
+    so_far = Window.partitionBy("id").orderBy("first_word")
+    repeated_to = F.coalesce(F.max(F.when(~F.col("kept"), F.col("last_word"))).over(so_far), F.lit(-1))
+    return (
+        passages.withColumn("repeated_to", repeated_to)
+        .where(~F.col("kept") | (F.col("repeated_to") < F.col("last_word")))
         .select(F.col("id").alias(id_col), "first_word", "last_word", "cluster", "kept")
     )

@@ -154,3 +154,22 @@ def test_every_shared_passage_of_fifty_words_is_found(spark):
         assert all(r.kept for r in first) and not any(r.kept for r in second)
         # Paragraphs reaching two words beyond the passage are still similar enough.
         assert all(37 + i - 2 <= r.first_word and r.last_word <= 37 + i + 50 + 2 for r in first)
+
+
+def test_passages_are_covered_from_the_first_word_to_the_last(spark):
+    rows, spans = [], {}
+    for i in range(20):
+        passage = prose(20_000 + i, 80 + i)
+        # The first document has only the first 55 words, the other two share all.
+        for copy, part in enumerate((passage[:55], passage, passage)):
+            doc_id, before = 10 * i + copy, 20 + 7 * copy + i
+            rows.append((doc_id, " ".join(prose(30_000 + doc_id, before) + part + prose(40_000 + doc_id, 60)), "x"))
+            spans[doc_id] = set(range(before, before + len(part)))
+    got = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    words = lambda doc_id, *kept: {w for r in got if r.doc_id == doc_id and r.kept in kept for w in range(r.first_word, r.last_word + 1)}
+    around = lambda span: set(range(min(span) - 2, max(span) + 3))
+    for doc_id, span in spans.items():
+        assert span <= words(doc_id, True, False) <= around(span)
+        start = min(span)
+        gone = [set(), set(range(start, start + 55)), span][doc_id % 10]
+        assert gone <= words(doc_id, False) <= (around(gone) if gone else gone)
