@@ -25,9 +25,8 @@ from chisel.llm.similar import similar_links
 from chisel.llm.storage import stored
 
 PARAGRAPH, PLACES, SHINGLE = 20, 31, 5
-# Two bands of two coordinates find 81 % of paragraphs at similarity 0.75 and 96 % at 0.9;
-# passages of more than 50 words mostly have several paragraphs.
-BANDS, ROWS = 2, 2
+# Eight bands of two coordinates miss about one pair in 700 at similarity 0.75.
+BANDS, ROWS = 8, 2
 _SIZE = PARAGRAPH - SHINGLE + 1
 
 

@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from chisel.llm.components import components
 from chisel.llm.line_dedup import without_repeated_lines
 from chisel.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from chisel.llm.paragraph_dedup import repeated_passages
+from chisel.llm.paragraph_dedup import BANDS, ROWS, repeated_passages
+from chisel.llm.shingles import band_keys, circulant_minhashes
 
 DOCS = "doc_id bigint, text string, kept string"
 
@@ -173,3 +175,11 @@ def test_passages_are_covered_from_the_first_word_to_the_last(spark):
         start = min(span)
         gone = [set(), set(range(start, start + 55)), span][doc_id % 10]
         assert gone <= words(doc_id, False) <= (around(gone) if gone else gone)
+
+
+def test_bands_miss_less_than_one_in_a_hundred_similar_paragraphs():
+    pick = np.random.default_rng(8)
+    items = lambda n: pick.integers(0, 2**64, (20_000, n), dtype=np.uint64)
+    common = items(12)  # of 16 in the union: a similarity of 0.75
+    one, other = (band_keys(circulant_minhashes(np.hstack([common, items(2)]), BANDS * ROWS), ROWS) for _ in range(2))
+    assert (one != other).all(axis=1).mean() < 0.01
