@@ -25,7 +25,7 @@ def layout(text: Column | str) -> Column:
     return (
         F.when(F.contains(col, F.lit(" | ")), "table")
         .when(F.length(col) < 400, "note")
-        .when(F.lower(F.substring(col, 1, 2000)).rlike("licen[sc]ed? |copyright|all rights reserved"), "notice")
+        .when(F.lower(col).rlike("licen[sc]ed? |copyright|all rights reserved"), "notice")
         .when(F.length(col) < 4000, "article")
         .otherwise("long read")
     )

@@ -133,6 +133,12 @@ def test_raking_meets_every_marginal(spark):
             assert sum(r.tokens * r.factor for r in rows if r[column] == value) / total == pytest.approx(share, rel=2e-3)
 
 
+def test_a_notice_is_known_by_its_last_lines(spark):
+    texts = ["plain words " * 300 + end for end in ("", "Copyright by nobody", "ALL RIGHTS RESERVED")]
+    got = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", mixing.layout("text").alias("topic")).collect()
+    assert [r.topic for r in sorted(got)] == ["article", "notice", "notice"]
+
+
 def test_mixing_odd_rows(spark):
     rows = [(i, "some words here", None if i % 7 == 0 else "s", "en", 5.0) for i in range(50)] + [(60, None, "s", "en", None), (61, "", None, None, None)]
     docs = spark.createDataFrame(rows + rows[:1], "doc_id bigint, text string, source string, lang string, tokens double")
