@@ -49,10 +49,15 @@ def _without(words: Column, place: Column) -> Column:
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """Keys of the ``lines (key, first, words)`` that have an earlier one within one edit."""
     forms = stored(_with_variants(lines).select("key", "first", "form", "place"), "variants")
-    # The same word replaced: all such lines are one edit apart, so each is held against the earliest.
+    # A form ignores the order of words, so lines that share one are told apart by a hash of the words left.
     replaced = forms.where("place >= 0")
-    earliest = replaced.groupBy("form", "place").agg(F.min("first").alias("before"), F.min_by("key", "first").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = replaced.join(earliest, ["form", "place"]).where("before < first").select("key", "place", "other", F.col("place").alias("other_place"))
+    several = replaced.groupBy("form", "place").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("form", "place")
+    rest = F.xxhash64(_without(F.col("words"), F.col("place"))).alias("rest")
+    alike = replaced.join(several, ["form", "place"]).join(lines.select("key", "words"), "key").select("key", "first", "place", rest)
+    alike = stored(alike, "alike")
+    # The same word replaced: all such lines are one edit apart, so each is held against the earliest.
+    earliest = alike.groupBy("rest", "place").agg(F.min("first").alias("before"), F.min_by("key", "first").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = alike.join(earliest, ["rest", "place"]).where("before < first").select("key", "place", "other", F.col("place").alias("other_place"))
     # A word more or less: each shorter line against the longer ones.
     whole = forms.where("place < 0").select("form", F.col("key").alias("short"), F.col("first").alias("short_first"))
     longer = replaced.join(whole, "form").withColumn("late", F.col("short_first") < F.col("first"))

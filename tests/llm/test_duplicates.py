@@ -132,6 +132,8 @@ def test_lines_equal_brute_force(spark):
                 words.insert(at, pick.choice("xyz"))
             lines.append((" " * pick.randrange(1, 3)).join(words))
         rows.append((doc_id, "\n".join([*lines, ""]), "x"))
+    # The first line has the words of the second in another order; the third is one word from the second.
+    rows.append((60, "a b c d e f g h\nb a c d e f g h\nb a c d e f g X", "x"))
     got = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert got == lines_by_brute_force(rows)
 
