@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chisel.llm import divergence, fingerprints, line_dedup, mixing, near_dedup, paragraph_dedup, pieces, quality
+from chisel.llm import divergence, fingerprints, line_dedup, mixing, near_dedup, packing, paragraph_dedup, pieces, quality, search
 from chisel.sources.tables import Tables
 
 # The SentencePiece model in the folder of public tokenizers that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
+# The byte-level vocabulary there, as ranks.
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+SEQUENCE_TOKENS = 2048
 
 
 def _vocabulary() -> pieces.Vocabulary:
@@ -67,3 +70,16 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every passage that occurs in several documents, and whether this is the one to keep."""
     return paragraph_dedup.repeated_passages(Tables(spark, tables_dir).documents)
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    tables = Tables(spark, tables_dir)
+    return search.ranked_documents(tables.documents, tables.benchmark)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document's tokens goes in training sequences of equal length."""
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+    cut = packing.token_pieces(Tables(spark, tables_dir).documents, ranks, SEQUENCE_TOKENS)
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
