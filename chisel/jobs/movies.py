@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chisel.operators.sampling import file_row_draw
 from chisel.operators.sampling import shuffle_rows as shuffle
 from chisel.plans import movies as plans
+from chisel.plans import recommend
 from chisel.sources.files import read_csv
 from chisel.sources.sinks import TIMESTAMP_FORMAT, write_csv, write_partitioned
 from chisel.sources.tables import SCHEMAS, Tables
@@ -187,3 +189,10 @@ LIKED_OR_WATCHED_GENRES_SQL = """
 SELECT user_id, genre FROM preferences
 UNION SELECT v.user_id, m.genre FROM views v JOIN movies m ON m.movie_id = v.movie_id WHERE m.genre IS NOT NULL
 """
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies for every member; a fifth of the views is held out to judge them."""
+    t = Tables(spark, tables_dir)
+    history = t.views.where((F.col("user_id") + F.col("movie_id")) % 5 != 0)
+    return recommend.movie_recommendations(history, t.movies, 10)

@@ -309,3 +309,28 @@ SELECT sensor_id, zone, ts, pm10, temperature FROM sensor_readings WHERE tempera
 def resample_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As many readings as are stored, drawn at random with replacement."""
     return resample(_readings(spark, tables_dir), seed=7)
+
+
+def pm10_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings over 50 µg/m³ above what their sensor read in the five minutes before and after."""
+    return plans.pm10_spikes(_readings(spark, tables_dir), 5, LIMIT)
+
+
+PM10_SPIKES_SQL = """
+WITH r AS (SELECT sensor_id, ts, max(pm10) AS pm10 FROM sensor_readings WHERE pm10 IS NOT NULL GROUP BY 1, 2),
+j AS (SELECT *, median(pm10) OVER (PARTITION BY sensor_id ORDER BY ts
+        RANGE BETWEEN INTERVAL 5 MINUTES PRECEDING AND INTERVAL 5 MINUTES FOLLOWING EXCLUDE CURRENT ROW) AS local_median FROM r)
+SELECT sensor_id, ts, pm10, local_median FROM j WHERE round(pm10 - local_median, 6) > 50
+"""
+
+
+def load_reading_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Parse text lines ``sensor,yyyy-MM-dd,pm10`` into ``table``; malformed lines go to ``quarantine`` as they are.
+
+    Both outputs are replaced, so a rerun on the same lines leaves the same
+    tables.  Returns the table read back.
+    """
+    good, malformed = plans.parse_reading_lines(lines)
+    malformed.write.mode("overwrite").parquet(quarantine)
+    good.write.mode("overwrite").parquet(table)
+    return spark.read.schema("sensor_id string, day date, pm10 double").parquet(table)

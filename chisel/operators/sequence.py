@@ -91,3 +91,60 @@ def previous_in_order(
     within = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     prev = F.when(F.row_number().over(within) == 1, F.col("_carried")).otherwise(F.lag(value).over(within))
     return df.join(carried, [*keys, bucket]).withColumn(name, prev).drop("_carried")
+
+
+def latest_at(moments: DataFrame, reports: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str], name: str = "latest") -> DataFrame:
+    """``moments`` with the struct ``name``: the ``values`` of their keys' latest report at or before ``ts``, NULL if there is none.
+
+    ``reports`` holds one row for each of ``keys`` and ``ts``.  Both sides meet
+    within a key's day, so a busy key is spread over tasks; what a day starts with
+    comes from a table of one row per key and day.
+    """
+    day = F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).alias("_day")
+    asked = moments.select(*keys, day, F.col(ts).alias("_ts"), F.struct(*moments.columns).alias("_moment"))
+    known = reports.select(*keys, day, F.col(ts).alias("_ts"), F.struct(*values).alias("_values"))
+    lasts = known.groupBy(*keys, "_day").agg(F.max_by("_values", "_ts").alias("_last"))
+    days = lasts.unionByName(asked.select(*keys, "_day").distinct(), allowMissingColumns=True)
+    days = days.groupBy(*keys, "_day").agg(F.first("_last", ignorenulls=True).alias("_last"))
+    before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(*keys, "_day", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    # Rows of one time are peers in this window, so a report counts at its own time.
+    so_far = Window.partitionBy(*keys, "_day").orderBy("_ts")
+    return (
+        asked.unionByName(known, allowMissingColumns=True)
+        .withColumn("_so_far", F.last("_values", ignorenulls=True).over(so_far))
+        .where(F.col("_moment").isNotNull())
+        .join(carried, [*keys, "_day"])
+        .select(*[F.col("_moment")[c].alias(c) for c in moments.columns], F.coalesce("_so_far", "_carried").alias(name))
+    )
+
+
+def medians_around(df: DataFrame, keys: Sequence[str], ts: str, value: str, radius_seconds: int, name: str = "local_median", bucket_seconds: int = 86_400) -> DataFrame:
+    """``keys, ts, value`` and ``name``: the median of the key's values at other times at most ``radius_seconds`` away.
+
+    Several rows of one key and ``ts`` count as one with their largest non-NULL
+    value; a value without neighbours has a NULL median.  A key's rows are cut
+    into buckets of time, and those near a border go to both sides, so a busy key
+    is spread over tasks and shuffled once.
+    """
+    radius, bucket = radius_seconds * 1_000_000, bucket_seconds * 1_000_000
+    if 2 * radius > bucket:
+        raise ValueError("a bucket must be at least twice as long as the radius")
+    home = lambda us: F.floor(us / F.lit(bucket))
+    us = F.unix_micros(F.col(ts))
+    rows = (
+        df.where(F.col(value).isNotNull())
+        .select(*keys, ts, value, us.alias("_us"), F.explode(F.array_distinct(F.array(home(us - radius), home(us + radius)))).alias("_bucket"))
+        .repartition(*keys, "_bucket")
+        .groupBy(*keys, "_bucket", "_us", ts)
+        .agg(F.max(value).alias(value))
+    )
+    near = Window.partitionBy(*keys, "_bucket").orderBy("_us")
+    others = F.concat(F.collect_list(value).over(near.rangeBetween(-radius, -1)), F.collect_list(value).over(near.rangeBetween(1, radius)))
+    size = F.size("_others")
+    middle = lambda i: F.get("_others", F.floor(i / 2).cast("int"))
+    return (
+        rows.withColumn("_others", F.sort_array(others))
+        .where(home(F.col("_us")) == F.col("_bucket"))
+        .select(*keys, ts, value, ((middle(size - 1) + middle(size)) / 2).alias(name))
+    )

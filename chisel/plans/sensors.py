@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chisel.functions import format_result, utc_date
 from chisel.operators.aggregate import collect_arrays, group_summary, numeric_stats
 from chisel.operators.ordering import bottom_k, number_rows, rows_at_max, top_k
-from chisel.operators.sequence import increasing_windows
+from chisel.operators.sequence import increasing_windows, medians_around
 
 
 def exceeding(readings: DataFrame, limit: float) -> DataFrame:
@@ -267,3 +267,35 @@ def zone_exceedance_episodes(readings: DataFrame, limit: float = 50.0) -> DataFr
         .agg(F.timestamp_seconds(F.min("hour") * 3600).alias("start_ts"), F.count(F.lit(1)).alias("n_hours"))
         .select("zone", "start_ts", "n_hours")
     )
+
+
+def pm10_spikes(readings: DataFrame, radius_minutes: int = 5, limit: float = 50.0) -> DataFrame:
+    """Values more than ``limit`` above the median of what the sensor read within ``radius_minutes``, to find faulty ones.
+
+    Each (sensor, ts) keeps its largest PM10.  Values without neighbours are not
+    judged, and spikes count as neighbours of other values.
+    """
+    judged = medians_around(readings, ["sensor_id"], "ts", "pm10", radius_minutes * 60)
+    return judged.where(F.round(F.col("pm10") - F.col("local_median"), 6) > limit)
+
+
+_DAY, _NUMBER = r"^\d{4}-\d{2}-\d{2}$", r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def parse_reading_lines(lines: DataFrame, line: str = "value") -> tuple[DataFrame, DataFrame]:
+    """Split text lines ``sensor,yyyy-MM-dd,pm10`` into (``sensor_id, day, pm10`` of the good ones, the malformed ones unchanged).
+
+    A good line has exactly three fields, the second a date of the calendar and
+    the third a finite decimal number.  The sensor is taken as written, even if
+    empty.  A NULL line is malformed.
+    """
+    cut = F.split(line, ",", -1)
+    sensor, day, pm10 = (F.get(cut, F.lit(i)) for i in range(3))
+    typed = F.struct(
+        sensor.alias("sensor_id"),
+        F.when(day.rlike(_DAY), day.try_cast("date")).alias("day"),
+        F.when(pm10.rlike(_NUMBER), pm10.try_cast("double")).alias("pm10"),
+    )
+    parsed = lines.withColumn("_fields", F.when(F.size(cut) == 3, typed))
+    good = F.coalesce(F.col("_fields.day").isNotNull() & (F.abs("_fields.pm10") < float("inf")), F.lit(False))
+    return parsed.where(good).select("_fields.*"), parsed.where(~good).drop("_fields")

@@ -1,4 +1,4 @@
-"""Bike-station geometry."""
+"""Bike stations near each other, and where to go when one is full."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chisel.functions.geo import chord_cell, chord_for, haversine_m, unit_vector
+from chisel.operators.sequence import latest_at
 
 
 def station_distance_pairs(stations: DataFrame, max_m: float = 300.0) -> DataFrame:
@@ -49,3 +50,23 @@ def station_distance_pairs(stations: DataFrame, max_m: float = 300.0) -> DataFra
         .select("station_a", "station_b", haversine_m(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")).alias("distance_m"))
         .where(F.col("distance_m") <= F.lit(max_m))
     )
+
+
+def full_station_alternatives(status: DataFrame, stations: DataFrame, max_m: float = 1000.0) -> DataFrame:
+    """``station_id, ts, alternative, distance_m, free_slots`` for every time at which a known station reports no free slot.
+
+    The alternative is the nearest other station, at most ``max_m`` metres away,
+    whose latest report at that time has a free slot: the smallest id on equal
+    distance, NULL if there is none.  Of reports sharing a station and time, the
+    largest number of free slots counts; reports without one are ignored.  Only
+    stations near each other are paired, and only at the times asked for.
+    """
+    reports = status.where(F.col("free_slots").isNotNull()).groupBy("station_id", "ts").agg(F.max("free_slots").alias("free_slots"))
+    full = reports.where("free_slots = 0").join(stations.select("station_id"), "station_id", "left_semi").select("station_id", "ts")
+    way = lambda a, b: F.struct(F.col(a).alias("station_id"), F.col(b).alias("alternative"), "distance_m")
+    near = station_distance_pairs(stations, max_m).select(F.inline(F.array(way("station_a", "station_b"), way("station_b", "station_a"))))
+    asked = full.join(near, "station_id")
+    held = latest_at(asked, reports.withColumnRenamed("station_id", "alternative"), ["alternative"], "ts", ["free_slots"])
+    nearest = F.min(F.struct("distance_m", "alternative", F.col("latest.free_slots").alias("free_slots"))).alias("best")
+    best = held.where("latest.free_slots > 0").groupBy("station_id", "ts").agg(nearest)
+    return full.join(best, ["station_id", "ts"], "left").select("station_id", "ts", "best.alternative", "best.distance_m", "best.free_slots")

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,3 +56,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     system, at = _located(spark, path)
     return system.exists(at) and system.getFileStatus(at).isDirectory()
+
+
+class Scratch:
+    """Tables that one piece of work writes for its own use, in a new folder below the shared root.
+
+    Reading a stored table has no lineage: the work behind it is not repeated,
+    whichever executors are gone.  Only tables stored here can be dropped here.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._dir, self._paths = spark, fresh_dir(spark, label), {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written as Parquet and read back; a new ``name`` each time."""
+        if name in self._paths:
+            raise ValueError(f"{name} is stored already")
+        self._paths[name] = f"{self._dir}/{name}"
+        df.write.parquet(self._paths[name])
+        return self._spark.read.schema(df.schema).parquet(self._paths[name])
+
+    def drop(self, name: str) -> None:
+        """Delete a stored table that nothing will read any more."""
+        system, at = _located(self._spark, self._paths.pop(name))
+        system.delete(at, True)
