@@ -20,13 +20,15 @@ def merge_installs(
 
     Bad rows not yet in ``quarantine`` are appended to it with a reason; good rows
     not yet in the table are appended to it, partitioned by year of ``applied``.
-    Only the table's years that the batch touches are read.  The table's file listing is fixed
+    Only the table's years and the quarantined dates that the batch touches are read.  The table's file listing is fixed
     when the merge is planned, so appending to the table it reads is safe, and
     merging a batch that is already in the table adds nothing.  Returns the table.
     """
     good, bad = plans.validate_installs(batch, patches, servers)
     if path_exists(spark, quarantine):
-        held = spark.read.schema(bad.schema).parquet(quarantine).distinct()
+        first, last = batch.agg(F.min("applied"), F.max("applied")).first()
+        touched = F.col("applied").isNull() | F.col("applied").between(F.lit(first), F.lit(last))
+        held = spark.read.schema(bad.schema).parquet(quarantine).where(touched).distinct()
         bad = bad.join(held, [bad[c].eqNullSafe(held[c]) for c in bad.columns], "left_anti")
     bad.write.mode("append").parquet(quarantine)
     keyed = good.withColumn("year", F.year("applied"))
@@ -48,7 +50,7 @@ def patch_installs_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 PATCH_INSTALLS_MERGE_SQL = """
 SELECT DISTINCT i.server_id, i.patch_id, i.applied FROM patch_installs i
 JOIN patches p ON p.patch_id = i.patch_id JOIN servers s ON s.server_id = i.server_id
-WHERE i.applied >= p.released
+WHERE NOT coalesce(i.applied < p.released, false)
 """
 
 

@@ -84,6 +84,21 @@ SELECT s.ts, s.station_id, t.name FROM station_status s JOIN stations t ON t.sta
 WHERE s.free_slots = 0
 """
 
+
+def station_full_spells(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Spells in which a station had no free slot, with start, end and number of reports."""
+    stream = stations.daily_full_spells(_stream(spark, tables_dir, "station_status"))
+    keys = ["station_id", "day", "start_us"]
+    return stations.full_spells(_changelog_job(spark, "station_full_spells", stream, keys, stations.DAILY_SPELL_SCHEMA, base))
+
+
+STATION_FULL_SPELLS_SQL = """
+WITH r AS (SELECT station_id, ts, max(free_slots) AS free FROM station_status WHERE free_slots IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT *, count(*) FILTER (WHERE free > 0) OVER (PARTITION BY station_id ORDER BY ts) AS spell, lead(ts) OVER (PARTITION BY station_id ORDER BY ts) AS next_ts FROM r)
+SELECT station_id, min(ts) AS start_ts, arg_max(next_ts, ts) FILTER (WHERE next_ts IS NOT NULL AND ts = last_ts) AS end_ts, count(*) AS n_reports
+FROM (SELECT *, max(ts) OVER (PARTITION BY station_id, spell) AS last_ts FROM n WHERE free = 0) GROUP BY station_id, spell
+"""
+
 _QUARTER_STARTS = """
 SELECT make_timestamp(CAST(floor(epoch_us(ts) / 900000000) * 900000000 AS BIGINT) - k * 900000000) AS window_start, *
 FROM station_status, range(4) r(k)
@@ -297,11 +312,11 @@ def stream_window_join(spark: SparkSession, tables_dir: str, base: str | None =
     )
     joined = combine.stream_window_join(full, empty, ["station_id"], "full_ts", "empty_ts", "1 hour", STATION_LATENESS)
     finish(write_append(joined, f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.schema("station_id bigint, window_start timestamp, full_ts timestamp, empty_ts timestamp").parquet(f"{base}/out")
+    return spark.read.schema("window_start timestamp, station_id bigint, full_ts timestamp, empty_ts timestamp").parquet(f"{base}/out")
 
 
 STREAM_WINDOW_JOIN_SQL = """
-SELECT f.station_id, make_timestamp(CAST(floor(epoch_us(f.ts) / 3600000000) * 3600000000 AS BIGINT)) AS window_start,
+SELECT make_timestamp(CAST(floor(epoch_us(f.ts) / 3600000000) * 3600000000 AS BIGINT)) AS window_start, f.station_id,
        f.ts AS full_ts, e.ts AS empty_ts
 FROM station_status f JOIN station_status e ON e.station_id = f.station_id
  AND floor(epoch_us(f.ts) / 3600000000) = floor(epoch_us(e.ts) / 3600000000)
@@ -374,6 +389,8 @@ def stock_max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STOCK_MAX_DRAWDOWN_SQL = """
 WITH q AS (SELECT stock_id, ts, max(price) AS price FROM stock_quotes WHERE price IS NOT NULL GROUP BY 1, 2),
-p AS (SELECT stock_id, price, max(price) OVER (PARTITION BY stock_id ORDER BY ts) AS peak FROM q)
-SELECT stock_id, max((peak - price) / peak * 100) AS drawdown_pct FROM p WHERE peak > 0 GROUP BY stock_id
+p AS (SELECT stock_id, price, max(price) FILTER (WHERE price > 0) OVER w AS peak, min(price) FILTER (WHERE price > 0) OVER w AS low
+      FROM q WINDOW w AS (PARTITION BY stock_id ORDER BY ts))
+SELECT stock_id, max((CASE WHEN price < 0 THEN low ELSE peak END - price) / CASE WHEN price < 0 THEN low ELSE peak END * 100) AS drawdown_pct
+FROM p WHERE peak IS NOT NULL GROUP BY stock_id
 """

@@ -18,10 +18,6 @@ from chisel.workspace import shared_root
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Total order on several columns."""
-    return df.orderBy(*order)
-
 
 def first_n(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
     """The first ``n`` rows in an order."""

@@ -18,10 +18,6 @@ from pyspark.sql.types import StructType
 On = str | Sequence[str] | Column
 
 
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Rows satisfying a Column or SQL predicate."""
-    return df.where(predicate)
-
 
 def project(df: DataFrame, cols: Sequence[str | Column], distinct: bool = False) -> DataFrame:
     """A subset of columns; the relational form drops duplicate rows."""
@@ -29,10 +25,6 @@ def project(df: DataFrame, cols: Sequence[str | Column], distinct: bool = False)
     return out.distinct() if distinct else out
 
 
-def derive(df: DataFrame, **exprs: Column) -> DataFrame:
-    """Add or replace columns computed row by row."""
-    return df.withColumns(exprs)
-
 
 def flatten(df: DataFrame, array_expr: Column, name: str = "item", position: str | None = None) -> DataFrame:
     """Zero or more rows per input row, one per array element."""
@@ -41,32 +33,13 @@ def flatten(df: DataFrame, array_expr: Column, name: str = "item", position: str
     return df.select("*", F.explode(array_expr).alias(name))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Duplicate removal; NULL equals NULL."""
-    return df.distinct()
-
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Give loose rows a declared type; a value that does not convert becomes NULL."""
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def lookup(df: DataFrame, key: str, value) -> DataFrame:
-    """All rows of one key."""
-    return df.where(F.col(key) == F.lit(value))
-
 
-def inner_join(left: DataFrame, right: DataFrame, on: On) -> DataFrame:
-    """Equi or natural join; ``on`` is column names or any Column condition."""
-    return left.join(right, on, "inner")
-
-
-def broadcast_join(big: DataFrame, small: DataFrame, on: On, how: str = "inner") -> DataFrame:
-    """Join against a side whose size is bounded by construction (a parameter list).
-
-    Use it only when the caller knows ``small`` cannot grow with the data.
-    """
-    return big.join(F.broadcast(small), on, how)
 
 
 def left_join_fill(left: DataFrame, right: DataFrame, on: On, defaults: Mapping[str, object]) -> DataFrame:

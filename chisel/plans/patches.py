@@ -25,12 +25,13 @@ def validate_installs(batch: DataFrame, patches: DataFrame, servers: DataFrame)
     """Split installations into (distinct good rows, bad rows with a ``reason``).
 
     Bad: unknown patch, unknown server, or applied before the patch's release.
+    A known patch without a release date passes.
     """
-    rel = patches.select("patch_id", "released")
+    rel = patches.select("patch_id", "released", F.lit(True).alias("_patch"))
     known = servers.select("server_id", F.lit(True).alias("_server"))
     tagged = batch.join(rel, "patch_id", "left").join(known, "server_id", "left").withColumn(
         "reason",
-        F.when(F.col("released").isNull(), "unknown_patch")
+        F.when(F.col("_patch").isNull(), "unknown_patch")
         .when(F.col("_server").isNull(), "unknown_server")
         .when(F.col("applied") < F.col("released"), "applied_before_release"),
     )

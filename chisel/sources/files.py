@@ -71,10 +71,6 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int | None = None)
     return reader.load(path)
 
 
-def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    """A small table from a local list, such as rules or stop words."""
-    return spark.createDataFrame(list(rows), schema)
-
 
 @dataclass
 class Layout:

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chisel.functions import variation_pct
-from chisel.streaming.state import update_state
 
 
 def price_swings(ticks: DataFrame, window: str = "30 seconds", pct: float = 0.5, lateness: str = "10 minutes") -> DataFrame:
@@ -64,32 +59,20 @@ def hourly_last_prices(ticks: DataFrame, lateness: str = "15 minutes") -> DataFr
     has passed the hour.  Keys by hour spread a busy stock over tasks.  Among
     ticks sharing the latest time, the largest price is kept.
     """
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last_us, last_price, times = state.get if state.exists else (-1, 0.0, [])
-        times = set(times)
-        for batch in batches:
-            times.update(batch["us"].tolist())
-            top = int(batch["us"].max())
-            price = float(batch.loc[batch["us"] == top, "price"].max())
-            last_us, last_price = max((last_us, last_price), (top, price))
-        state.update((last_us, last_price, sorted(times)))
-        state.setTimeoutTimestamp(max((int(key[1]) + 1) * 3_600_000, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"stock_id": [key[0]], "hour": [key[1]], "last_us": [last_us], "last_price": [last_price], "n_updates": [len(times)]})
-
-    priced = ticks.where(F.col("price").isNotNull()).withWatermark("ts", lateness)
-    latest = update_state(
-        priced.select("stock_id", F.floor(F.unix_seconds("ts") / 3600).alias("hour"), "ts", F.unix_micros("ts").alias("us"), "price"),
-        ["stock_id", "hour"],
-        update,
-        "stock_id string, hour bigint, last_us bigint, last_price double, n_updates bigint",
-        "last_us bigint, last_price double, times array<bigint>",
-        GroupStateTimeout.EventTimeTimeout,
+    last = F.max(F.struct("ts", "price"))
+    return (
+        ticks.where(F.col("price").isNotNull())
+        .withWatermark("ts", lateness)
+        .groupBy("stock_id", F.window("ts", "1 hour").alias("w"))
+        .agg(last.alias("last"), F.size(F.collect_set(F.unix_micros("ts"))).cast("bigint").alias("n_updates"))
+        .select(
+            "stock_id",
+            F.floor(F.unix_seconds("w.start") / 3600).alias("hour"),
+            F.col("last.ts").alias("last_ts"),
+            F.col("last.price").alias("last_price"),
+            "n_updates",
+        )
     )
-    return latest.select("stock_id", "hour", F.timestamp_micros("last_us").alias("last_ts"), "last_price", "n_updates")
 
 
 def last_prices(hours: DataFrame) -> DataFrame:
@@ -142,23 +125,25 @@ def daily_ohlc(ticks: DataFrame) -> DataFrame:
 def max_drawdown(ticks: DataFrame) -> DataFrame:
     """Per stock, the largest fall from a price to one of the same or a later time, in percent.
 
-    Prices are taken as positive; ticks sharing a time count as one, with the
-    largest price.  Each day of a stock is ordered by itself and then meets the
+    A fall starts at a positive price and may end below zero; ticks sharing a time
+    count as one, with the largest price.  Each day of a stock is ordered by itself and then meets the
     highest price of the days before it, so a busy stock is spread over tasks.
     """
     from chisel.functions import utc_date
 
     times = ticks.where(F.col("price").isNotNull()).groupBy("stock_id", utc_date("ts").alias("day"), "ts").agg(F.max("price").alias("price"))
-    peak = F.max("price").over(Window.partitionBy("stock_id", "day").orderBy("ts"))
-    fall = lambda high, low: F.when(high > 0, (high - low) / high * 100)
+    positive = F.when(F.col("price") > 0, F.col("price"))
+    so_far = Window.partitionBy("stock_id", "day").orderBy("ts")
+    # Down to a negative price, the steepest fall is from the smallest price above zero.
+    fall = lambda high, low, price: F.greatest((high - price) / high, F.when(price < 0, (low - price) / low)) * 100
     days = (
-        times.withColumn("fall", fall(peak, F.col("price")))
+        times.withColumn("fall", fall(F.max(positive).over(so_far), F.min(positive).over(so_far), F.col("price")))
         .groupBy("stock_id", "day")
-        .agg(F.max("fall").alias("fall"), F.max("price").alias("high"), F.min("price").alias("low"))
+        .agg(F.max("fall").alias("fall"), F.max(positive).alias("high"), F.min(positive).alias("low"), F.min("price").alias("least"))
     )
-    earlier = F.max("high").over(Window.partitionBy("stock_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy("stock_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.withColumn("fall", F.greatest("fall", fall(earlier, F.col("low"))))
+        days.withColumn("fall", F.greatest("fall", fall(F.max("high").over(earlier), F.min("low").over(earlier), F.col("least"))))
         .groupBy("stock_id")
         .agg(F.max("fall").alias("drawdown_pct"))
         .where("drawdown_pct IS NOT NULL")

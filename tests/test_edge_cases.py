@@ -189,3 +189,18 @@ def test_increasing_windows_cross_bucket_edges(spark):
     df = spark.createDataFrame(rows, "k string, ts timestamp, v double")
     out = increasing_windows(df, ["k"], "ts", "v", n=3, step_seconds=60)
     assert_same_rows(out.select("start_ts"), [(start + dt.timedelta(minutes=i),) for i in range(3)])
+
+
+def test_drawdown_to_a_negative_price_starts_at_the_smallest_positive_one(spark):
+    ticks = [(START, "A", 4.0), (START + dt.timedelta(hours=30), "A", 10.0), (START + dt.timedelta(hours=31), "A", -2.0), (START, "B", -3.0), (START, "C", 0.0)]
+    got = prices.max_drawdown(spark.createDataFrame(ticks, "ts timestamp, stock_id string, price double"))
+    assert_same_rows(got, [("A", 150.0)])
+
+
+def test_a_known_patch_without_release_date_is_not_unknown(spark):
+    day = dt.date(2020, 1, 1)
+    batch = spark.createDataFrame([(1, 1, day), (1, 2, day), (2, 1, day)], "server_id bigint, patch_id bigint, applied date")
+    known = spark.createDataFrame([(1, None)], "patch_id bigint, released date")
+    good, bad = patches.validate_installs(batch, known, spark.createDataFrame([(1,)], "server_id bigint"))
+    assert_same_rows(good, [(1, 1, day)])
+    assert_same_rows(bad.select("server_id", "patch_id", "reason"), [(1, 2, "unknown_patch"), (2, 1, "unknown_server")])

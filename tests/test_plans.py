@@ -11,7 +11,7 @@ import pytest
 import chisel.jobs
 
 # Jobs whose purpose is to run caller Python code, or whose model fits do.
-PYTHON_ALLOWED = {"user_scalar_function", "user_group_function", "user_table_function", "last_price_state"}
+PYTHON_ALLOWED = {"user_scalar_function", "user_group_function", "user_table_function"}
 SKIP = {"ml"}  # model jobs train while they are built; their plans are MLlib's
 
 

@@ -133,3 +133,39 @@ def test_price_ranges_of_batches_cover_all_ticks(spark, sf001):
     totals_of = lambda df: df.agg(F.sum("n_ticks"), F.min("min_price"), F.max("max_price")).first()
     ticks = Tables(spark, sf001).stock_quotes
     assert totals_of(transform_batches(spark, sf001)) == ticks.agg(F.count(F.lit(1)), F.min("price"), F.max("price")).first()
+
+
+@pytest.mark.parametrize("parts", [2, 12])
+def test_full_spells_over_many_batches(spark, sf001, scratch, parts):
+    from chisel.jobs.streams import STATION_FULL_SPELLS_SQL
+
+    got = _replay(
+        spark, scratch, sf001, "station_status", stations.daily_full_spells, write_changelog,
+        lambda out: stations.full_spells(read_changelog(spark, out, ["station_id", "day", "start_us"], stations.DAILY_SPELL_SCHEMA)), parts=parts,
+    )
+    assert_same_rows(got, duck(sf001).sql(STATION_FULL_SPELLS_SQL).df())
+
+
+def test_late_reports_join_and_split_spells(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 5, 6, 23, 50, tzinfo=dt.timezone.utc)
+    at = lambda minutes: t0 + dt.timedelta(minutes=minutes)
+    # Made-up reports of one station in order of arrival; midnight is ten minutes after the start.
+    batches = [[(0, 0), (4, 0), (12, 0)], [(2, 3), (14, None), (16, 0)], [(2, 0), (10, 5), (9, 0)], [(40, 0), (41, 1)], [(39, 2), (60, 0)]]
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    for i, rows in enumerate(batches):
+        part = spark.createDataFrame([(7, at(m), f, 1) for m, f in rows], SCHEMAS["station_status"]).toArrow()
+        pq.write_table(part, os.path.join(src, f"part-{i}.parquet"))
+        stream = file_stream(spark, src, SCHEMAS["station_status"], max_files_per_trigger=1)
+        finish(write_changelog(stations.daily_full_spells(stream), f"{scratch}/out", f"{scratch}/chk"))
+        spells = stations.full_spells(read_changelog(spark, f"{scratch}/out", ["station_id", "day", "start_us"], stations.DAILY_SPELL_SCHEMA))
+        want = {
+            0: [(7, at(0), None, 3)],
+            1: [(7, at(0), at(2), 1), (7, at(4), None, 3)],
+            2: [(7, at(0), at(2), 1), (7, at(4), at(10), 2), (7, at(12), None, 2)],
+            3: [(7, at(0), at(2), 1), (7, at(4), at(10), 2), (7, at(12), at(41), 3)],
+            4: [(7, at(0), at(2), 1), (7, at(4), at(10), 2), (7, at(12), at(39), 2), (7, at(40), at(41), 1), (7, at(60), None, 1)],
+        }
+        assert_same_rows(spells, want[i])
