@@ -34,9 +34,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
-    vocabulary = _vocabulary()
-    docs = Tables(spark, tables_dir).documents.withColumn("token_ids", pieces.encode("text", vocabulary))
-    return docs.select("doc_id", "token_ids", pieces.decode("token_ids", vocabulary).eqNullSafe(F.col("text")).alias("round_trip"))
+    docs = Tables(spark, tables_dir).documents
+    return docs.select("doc_id", pieces.encode_checked("text", _vocabulary()).alias("encoded")).select("doc_id", "encoded.*")
 
 
 def distribution_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Removing lines that equal an earlier line, or differ from one by a single word.
 
 Lines within one edit of each other share a variant with one word left out.  A
-variant's key is the sum of its words' hashes, so all variants of a line take one
-pass over it; equal keys are joined and the edit distance checked on the words.
+variant's keys are sums of its words' hashes, with and without their places, so all
+variants of a line take one pass over it; equal keys are joined and the edit
+distance checked on the words.
 Only lines whose first or last half occurs in another line are given variants,
 since one edit leaves one half as it is.
 """
@@ -29,16 +30,27 @@ def _halves(words: Column) -> Column:
 
 
 def _with_variants(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``form, place`` for the whole line (place -1) and for the line without the word at each place.
+    """``lines`` with ``form, rest, place`` for the whole line (place -1) and for the line without the word at each place.
 
-    Word hashes and their sum are columns of their own: inside the last function
-    they would be computed again for every word.
+    ``form`` ignores the order of the words left, so it also equals that of a line
+    where they stand one place further on; ``rest`` tells which word stands where.
+    Hashes and their sums are columns of their own: inside the last function they
+    would be computed again for every word.
     """
-    hashed = lines.withColumn("hashes", F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(_HASH_RANGE))))
-    summed = hashed.withColumn("total", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a + b))
-    variant = lambda left, total, place: F.struct(F.xxhash64(left, total).alias("form"), place.cast("int").alias("place"))
+    spread = lambda *values: F.pmod(F.xxhash64(*values), F.lit(_HASH_RANGE))
+    hashed = lines.withColumn("hashes", F.transform("words", lambda w, i: F.struct(spread(w).alias("word"), spread(w, i).alias("placed"))))
+    sums = F.aggregate(
+        "hashes",
+        F.struct(F.lit(0).cast("bigint").alias("word"), F.lit(0).cast("bigint").alias("placed")),
+        lambda a, b: F.struct((a["word"] + b["word"]).alias("word"), (a["placed"] + b["placed"]).alias("placed")),
+    )
+    summed = hashed.withColumn("total", sums)
     size, total = F.size("hashes"), F.col("total")
-    forms = F.concat(F.array(variant(size, total, F.lit(-1))), F.transform("hashes", lambda h, i: variant(size - 1, total - h, i)))
+    variant = lambda left, word, placed, place: F.struct(
+        F.xxhash64(left, word).alias("form"), F.xxhash64(left, placed).alias("rest"), place.cast("int").alias("place")
+    )
+    without = lambda h, i: variant(size - 1, total["word"] - h["word"], total["placed"] - h["placed"], i)
+    forms = F.concat(F.array(variant(size, total["word"], total["placed"], F.lit(-1))), F.transform("hashes", without))
     return summed.select(*lines.columns, F.inline(forms))
 
 
@@ -48,16 +60,11 @@ def _without(words: Column, place: Column) -> Column:
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """Keys of the ``lines (key, first, words)`` that have an earlier one within one edit."""
-    forms = stored(_with_variants(lines).select("key", "first", "form", "place"), "variants")
-    # A form ignores the order of words, so lines that share one are told apart by a hash of the words left.
+    forms = stored(_with_variants(lines).select("key", "first", "form", "rest", "place"), "variants")
     replaced = forms.where("place >= 0")
-    several = replaced.groupBy("form", "place").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("form", "place")
-    rest = F.xxhash64(_without(F.col("words"), F.col("place"))).alias("rest")
-    alike = replaced.join(several, ["form", "place"]).join(lines.select("key", "words"), "key").select("key", "first", "place", rest)
-    alike = stored(alike, "alike")
     # The same word replaced: all such lines are one edit apart, so each is held against the earliest.
-    earliest = alike.groupBy("rest", "place").agg(F.min("first").alias("before"), F.min_by("key", "first").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = alike.join(earliest, ["rest", "place"]).where("before < first").select("key", "place", "other", F.col("place").alias("other_place"))
+    earliest = replaced.groupBy("rest", "place").agg(F.min("first").alias("before"), F.min_by("key", "first").alias("other"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = replaced.join(earliest, ["rest", "place"]).where("before < first").select("key", "place", "other", F.col("place").alias("other_place"))
     # A word more or less: each shorter line against the longer ones.
     whole = forms.where("place < 0").select("form", F.col("key").alias("short"), F.col("first").alias("short_first"))
     longer = replaced.join(whole, "form").withColumn("late", F.col("short_first") < F.col("first"))

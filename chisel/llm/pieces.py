@@ -6,10 +6,10 @@ best score up to that position.  Equal scores go to the earlier start, as in the
 unigram model's own decoder.  A character that no piece covers scores ten below
 the lowest piece and is written as its UTF-8 bytes.
 
-Only the vocabulary comes from the model file.  Where no piece mixes letters with
-marks, or holds a space after its start, a text can be cut at those places and
-each distinct chunk segmented once per task; the result is that of one pass over
-the text.
+Only the vocabulary comes from the model file.  A text can be cut wherever letters
+meet marks and before spaces, except between two characters that some piece holds
+together there, and each distinct chunk segmented once per task; the result is
+that of one pass over the text.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import ahocorasick
@@ -32,7 +33,7 @@ _CACHED_CHUNKS = 600_000
 _LONG_CHUNK = 64
 # Letters and digits, other marks, each with the spaces before them; spaces; line ends.
 _CHUNKS = re.compile(r" *[^\W_]+| *(?:[^\w \n]|_)+| +|\n")
-_WHOLE = re.compile(r"(?s).+")
+_PART_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,14 @@ class Vocabulary:
     def unknown_score(self) -> float:
         return min(self.scores[i] for i in self.pieces.values()) - 10
 
-    @property
+    @cached_property
     def chunks(self) -> re.Pattern:
         """How a text may be cut without cutting a piece."""
-        return _CHUNKS if all(_CHUNKS.fullmatch(p) for p in self.pieces) else _WHOLE
+        joined = {(p[m.end() - 1], p[m.end()]) for p in self.pieces for m in _CHUNKS.finditer(p) if m.end() < len(p)}
+        if not joined:
+            return _CHUNKS
+        held = "|".join(f"(?<={re.escape(a)})(?={re.escape(b)})" for a, b in sorted(joined))
+        return re.compile(f"(?:{_CHUNKS.pattern})(?:(?:{held})(?:{_CHUNKS.pattern}))*")
 
 
 def read_vocabulary(model_file: str) -> Vocabulary:
@@ -153,16 +158,35 @@ def piece_counter(vocabulary: Vocabulary) -> Callable[[str], int]:
     return count
 
 
+def _in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The rows of all batches, few at a time, so that results of long texts do not pile up."""
+    for rows in batches:
+        for at in range(0, len(rows), _PART_ROWS):
+            yield rows.iloc[at : at + _PART_ROWS]
+
+
+def _encoder(vocabulary: Vocabulary) -> Callable[[str | None], np.ndarray | None]:
+    chunks, known = vocabulary.chunks.findall, ByChunk(segmenter(vocabulary))
+    return lambda t: None if t is None else np.fromiter(chain.from_iterable(map(known.__getitem__, chunks(" " + t) if t else ())), np.int32)
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray | None], str | None]:
+    parts = [b""] * len(vocabulary.scores)
+    for piece, i in vocabulary.pieces.items():
+        parts[i] = piece.encode()
+    for b, i in enumerate(vocabulary.byte_ids):
+        parts[i] = bytes([b])
+    return lambda ids: None if ids is None else b"".join(map(parts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+
+
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The piece ids of each text; none for an empty text, null for a null."""
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        chunks, known = vocabulary.chunks.findall, ByChunk(segmenter(vocabulary))
-        for texts in batches:
-            yield pd.Series(
-                [None if t is None else np.fromiter(chain.from_iterable(map(known.__getitem__, chunks(" " + t))), np.int32) if t else [] for t in texts]
-            )
+        encoded = _encoder(vocabulary)
+        for texts in _in_parts(batches):
+            yield pd.Series(list(map(encoded, texts)))
 
     return ids(text)
 
@@ -172,19 +196,26 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        parts = [b""] * len(vocabulary.scores)
-        for piece, i in vocabulary.pieces.items():
-            parts[i] = piece.encode()
-        for b, i in enumerate(vocabulary.byte_ids):
-            parts[i] = bytes([b])
-        for lists in batches:
-            yield pd.Series(
-                [None if x is None else b"".join(map(parts.__getitem__, x.tolist()))[1:].decode("utf-8", "replace") for x in lists]
-            )
+        decoded = _decoder(vocabulary)
+        for lists in _in_parts(batches):
+            yield pd.Series(list(map(decoded, lists)))
 
     return text(ids)
 
 
+def encode_checked(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """``token_ids`` as given by ``encode``, and ``round_trip``: whether ``decode`` gives the text back."""
+
+    @F.pandas_udf("token_ids array<int>, round_trip boolean")
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoded, decoded = _encoder(vocabulary), _decoder(vocabulary)
+        for texts in _in_parts(batches):
+            ids = list(map(encoded, texts))
+            yield pd.DataFrame({"token_ids": ids, "round_trip": [decoded(x) == t for x, t in zip(ids, texts)]})
+
+    return checked(text)
+
+
 def count_pieces(text: Column | str, vocabulary: Vocabulary) -> Column:
     """How many pieces ``encode`` gives for each text: 0 for an empty or null text."""
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from chisel.llm.storage import stored
 
-_MARKS = r"^(?:[ \t]*>)+"
+_MARKS = r"^[ \t>]*>"
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def quote_level(line: Column) -> Column:
@@ -29,7 +30,7 @@ def passage_key(line: Column) -> Column:
 def unquoted(text: Column) -> Column:
     """A text without its quoted lines and the blank lines around the rest."""
     own = F.filter(F.split(text, "\n"), lambda line: quote_level(line) == 0)
-    return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
+    return F.btrim(F.array_join(own, "\n"), F.lit(_WHITE_SPACE))
 
 
 def reply_ordered(messages: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:

@@ -138,6 +138,16 @@ def test_lines_equal_brute_force(spark):
     assert got == lines_by_brute_force(rows)
 
 
+def test_very_long_lines_take_little_longer(spark):
+    words = prose(3, 100_000)
+    swapped, replaced = list(words), list(words)
+    swapped[70_000], swapped[80_000] = words[80_000], words[70_000]
+    replaced[500] = "other"
+    lines = [" ".join(x) for x in (words, swapped, replaced, words[1:])]
+    got = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [r.lines_removed for r in got] == [0, 0, 1, 1]
+
+
 def test_odd_rows_of_the_line_operator(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "one line", "x"), (3, "one line", "x"), (4, "one line\nanother", None), (None, "null id", "x"), (5, "null id", "x")]
     got = sorted(((r.doc_id or 0, r.text, r.lines_removed) for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string, places string")).collect()), key=str)

@@ -58,6 +58,22 @@ def test_pieces_equal_the_library(vocabulary, reference):
         assert sum(map(count, cut)) == len(want)
 
 
+def test_cut_texts_keep_pieces_that_hold_letters_and_marks(vocabulary):
+    mixed = [p for p in vocabulary.pieces if len(pieces._CHUNKS.findall(p)) > 1]
+    assert mixed  # such as a raised two with a full stop
+    whole, pick = pieces.segmenter(vocabulary), random.Random(6)
+    for text in [f"{a}{p}{b}" for p in mixed for a in ("", "x", ".", " ") for b in ("", "y", ".", " z", "\n")] + ["".join(pick.choices("ab². _\n1", k=30)) for _ in range(500)]:
+        assert [i for c in vocabulary.chunks.findall(" " + text) for i in whole(c)] == whole(" " + text), text
+
+
+def test_encoding_with_its_check(spark, vocabulary):
+    texts = [*TEXTS, "long words " * 60_000, "².", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    rows = docs.select("id", pieces.encode("text", vocabulary).alias("ids"), pieces.encode_checked("text", vocabulary).alias("e")).collect()
+    assert all(r.ids == r.e.token_ids and r.e.round_trip for r in rows)
+    assert docs.limit(0).select(pieces.encode_checked("text", vocabulary)).collect() == []
+
+
 def test_encoding_round_trip(spark, vocabulary):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "id int, text string")
     ids = docs.withColumn("ids", pieces.encode("text", vocabulary))
@@ -171,3 +187,10 @@ def test_quotations(spark):
         (None, 0, 0, None, 0, 0, "user", "y"),
     }
     assert len(got) == 7
+
+
+def test_quotations_in_messages_that_are_nearly_all_marks_or_spaces(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, "user", "first line"), (1, 1, "user", ">" * 100_000 + " first line\nanswer"), (1, 2, "user", "> answer" + " " * 1_000_000 + "\n\t end \n" + " " * 1_000_000)]
+    got = quotations.reply_ordered(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")).orderBy("turn").collect()
+    assert [(r.reply_to, r.n_linked, r.text) for r in got] == [(None, 0, "first line"), (0, 1, "answer"), (1, 1, "end")]
