@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chisel.functions import in_period
-from chisel.plans import fleet, places, retail
+from chisel.plans import fleet, places, reach, retail
 from chisel.sources.tables import Tables
+from chisel.workspace import Scratch
 
 
 def _lines(t: Tables, first: int | None = None, last: int | None = None) -> DataFrame:
@@ -413,3 +414,12 @@ BEST_INCOME_DATE_SQL = """
 SELECT CAST(o_orderdate AS DATE) AS day, sum(o_totalprice) AS income FROM orders WHERE o_orderdate IS NOT NULL
 GROUP BY 1 ORDER BY income DESC NULLS LAST, day LIMIT 1
 """
+
+
+def customer_reach_by_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers of each brand over every span of months, within a few percent."""
+    t = Tables(spark, tables_dir)
+    lines = t.lineitem.join(t.orders, F.col("l_orderkey") == F.col("o_orderkey")).join(t.part, F.col("l_partkey") == F.col("p_partkey"))
+    purchases = lines.select(F.col("p_brand").alias("brand"), F.to_date("l_shipdate").alias("day"), F.col("o_custkey").alias("customer"))
+    daily = Scratch(spark, "customer_reach").store(reach.daily_customers(purchases), "daily")
+    return reach.customers_by_span(daily).withColumnRenamed("brand", "p_brand")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chisel.functions import utc_date
 from chisel.sources.tables import SCHEMAS, Tables
 from chisel.streaming import combine, prices, stations, totals
+from chisel.streaming.compaction import BatchTable
 from chisel.streaming.runner import file_stream, finish, read_changelog, write_append, write_batches, write_changelog
 from chisel.workspace import fresh_dir, is_folder, path_exists
 
@@ -99,6 +100,39 @@ SELECT station_id, min(ts) AS start_ts, arg_max(next_ts, ts) FILTER (WHERE next_
 FROM (SELECT *, max(ts) OVER (PARTITION BY station_id, spell) AS last_ts FROM n WHERE free = 0) GROUP BY station_id, spell
 """
 
+
+def unrelieved_full_stations(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """Moments at which a station was full and had no free slot within the following hour."""
+    base = _base(spark, "unrelieved_full_stations", base)
+    moments = stations.unrelieved_full_reports(_stream(spark, tables_dir, "station_status"))
+    finish(write_changelog(moments, f"{base}/out", f"{base}/checkpoint"))
+    return read_changelog(spark, f"{base}/out", ["station_id", "ts"], "station_id bigint, ts timestamp")
+
+
+UNRELIEVED_FULL_STATIONS_SQL = """
+SELECT DISTINCT f.station_id, f.ts FROM station_status f
+WHERE f.free_slots = 0 AND f.ts < (SELECT max(ts) FROM station_status) - INTERVAL 75 MINUTES
+  AND NOT EXISTS (SELECT 1 FROM station_status r WHERE r.station_id = f.station_id AND r.free_slots > 0
+                  AND r.ts >= f.ts AND r.ts <= f.ts + INTERVAL 1 HOUR)
+"""
+
+
+def compacted_reports(spark: SparkSession, folder: str, base: str | None = None, every: int = 4, keep_seconds: float = 86_400) -> DataFrame:
+    """Append the station reports arriving in ``folder`` to one table, file by file, merging its small files every few batches."""
+    base = _base(spark, "compacted_reports", base)
+    table = BatchTable(spark, f"{base}/table", SCHEMAS["station_status"], keep_seconds=keep_seconds)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch, batch_id)
+        if batch_id % every == every - 1:
+            table.compact()
+
+    stream = file_stream(spark, folder, SCHEMAS["station_status"], max_files_per_trigger=1)
+    finish(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint").foreachBatch(add).trigger(availableNow=True).start())
+    table.compact()
+    return table.read()
+
+
 _QUARTER_STARTS = """
 SELECT make_timestamp(CAST(floor(epoch_us(ts) / 900000000) * 900000000 AS BIGINT) - k * 900000000) AS window_start, *
 FROM station_status, range(4) r(k)

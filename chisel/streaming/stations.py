@@ -186,3 +186,46 @@ def full_spells(days: DataFrame) -> DataFrame:
         .agg(F.min("start_us").alias("start_us"), F.max("end").alias("end_us"), F.sum("n_reports").alias("n_reports"))
         .select("station_id", F.timestamp_micros("start_us").alias("start_ts"), F.timestamp_micros("end_us").alias("end_ts"), "n_reports")
     )
+
+
+def unrelieved_full_reports(status: DataFrame, wait_minutes: int = 60, late_minutes: int = 15) -> DataFrame:
+    """``station_id, ts`` of each full report after which no slot was free for ``wait_minutes``, once none can be any more.
+
+    Reports may come ``late_minutes`` late, so a moment is judged when the newest
+    report of all stations is later than both times together.  Full reports are
+    kept per station and hour, and a report with a free slot goes to the hours it
+    can relieve, which spreads a busy station over tasks.
+    """
+    wait, hour = wait_minutes * 60_000_000, 3_600_000_000
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        full, free = map(set, state.get) if state.exists else (set(), set())
+        if not state.hasTimedOut:
+            for rows in batches:
+                full.update(rows.loc[rows["free"] == 0, "us"].tolist())
+                free.update(rows.loc[rows["free"] > 0, "us"].tolist())
+        now = state.getCurrentWatermarkMs()
+        due = np.array(sorted(t for t in full if t + wait < now * 1000), np.int64)
+        relief = np.array([*sorted(free), 2**62], np.int64)
+        alone = due[relief[np.searchsorted(relief, due)] > due + wait]
+        full.difference_update(due.tolist())
+        # Late full reports of this hour may still come until its end has passed.
+        next_due = min([(int(key[1]) + 1) * hour, *(t + wait for t in full)]) // 1000
+        if full or next_due >= now:
+            state.update((sorted(full), sorted(free)))
+            state.setTimeoutTimestamp(max(next_due, now + 1))
+        else:
+            state.remove()
+        if len(alone):
+            yield pd.DataFrame({"station_id": key[0], "us": alone})
+
+    micros = F.unix_micros("ts")
+    hours = F.when(F.col("free_slots") > 0, F.sequence(F.floor((micros - wait) / hour), F.floor(micros / hour))).otherwise(F.array(F.floor(micros / hour)))
+    # Reports without a number of slots are passed on too: they show how far time has come.
+    reports = status.withWatermark("ts", f"{late_minutes} minutes").select(
+        "station_id", F.explode(hours).alias("hour"), "ts", micros.alias("us"), F.coalesce("free_slots", F.lit(-1)).cast("bigint").alias("free")
+    )
+    found = update_state(
+        reports, ["station_id", "hour"], update, "station_id bigint, us bigint", "full array<bigint>, free array<bigint>", GroupStateTimeout.EventTimeTimeout
+    )
+    return found.select("station_id", F.timestamp_micros("us").alias("ts"))

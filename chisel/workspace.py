@@ -58,6 +58,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(at) and system.getFileStatus(at).isDirectory()
 
 
+def folder_sizes(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Bytes and number of data files of every finished table (one with a ``_SUCCESS`` mark) directly below ``path``."""
+    system, at = _located(spark, path)
+    if not system.exists(at):
+        return {}
+    folders = [s.getPath() for s in system.listStatus(at) if s.isDirectory()]
+    sizes = {}
+    for folder in folders:
+        files = [s for s in system.listStatus(folder) if not s.getPath().getName().startswith(("_", "."))]
+        if path_exists(spark, f"{folder}/_SUCCESS"):
+            sizes[folder.getName()] = (sum(s.getLen() for s in files), len(files))
+    return sizes
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for callers that have written it themselves in this run."""
+    system, at = _located(spark, path)
+    system.delete(at, True)
+
+
 class Scratch:
     """Tables that one piece of work writes for its own use, in a new folder below the shared root.
 
@@ -78,5 +98,4 @@ class Scratch:
 
     def drop(self, name: str) -> None:
         """Delete a stored table that nothing will read any more."""
-        system, at = _located(self._spark, self._paths.pop(name))
-        system.delete(at, True)
+        delete_made(self._spark, self._paths.pop(name))

@@ -168,3 +168,34 @@ def test_recommendations_of_a_small_catalogue(spark):
     assert got.groupby("user_id").movie_id.apply(sorted).to_dict() == {2: [1, 2, 3, 4, 5], 3: [0, 2, 3, 4, 5]}
     assert sorted(got[got.user_id == 2]["rank"]) == [1, 2, 3, 4, 5]
     assert movie_recommendations(views.limit(0), movies).collect() == []
+
+
+def test_customer_reach_of_every_span(spark, sf001):
+    from chisel.jobs.standins import customer_reach_by_span
+    from tests._compare import duck
+
+    exact = duck(sf001).sql("""
+        WITH p AS (SELECT DISTINCT p_brand, CAST(date_trunc('month', l_shipdate) AS DATE) AS m, o_custkey AS c FROM lineitem
+                   JOIN orders ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey
+                   WHERE o_custkey IS NOT NULL AND l_shipdate IS NOT NULL AND p_brand IS NOT NULL),
+        m AS (SELECT unnest(generate_series((SELECT min(m) FROM p), (SELECT max(m) FROM p), INTERVAL 1 MONTH))::DATE AS m)
+        SELECT p_brand, a.m AS first_month, b.m AS last_month, count(DISTINCT c) AS n
+        FROM m a JOIN m b ON b.m >= a.m JOIN p ON p.m BETWEEN a.m AND b.m GROUP BY ALL""").df()
+    got = customer_reach_by_span(spark, sf001).toPandas()
+    for df in (got, exact):
+        for c in ("first_month", "last_month"):
+            df[c] = df[c].astype("datetime64[ns]")
+    both = exact.merge(got, on=["p_brand", "first_month", "last_month"])
+    assert len(both) == len(exact) == len(got)
+    assert ((both.n_customers - both.n).abs() <= 0.1 * both.n).all()
+
+
+def test_reach_of_a_brand_with_months_without_purchases(spark):
+    from chisel.plans.reach import customers_by_span, daily_customers
+
+    month = lambda m: dt.date(2024, m, 1)
+    rows = [("a", dt.date(2024, 1, 31), 1), ("a", dt.date(2024, 1, 31), 1), ("a", dt.date(2024, 3, 1), 2), ("b", dt.date(2024, 2, 5), 1), (None, month(5), 3), ("b", None, 1), ("b", month(5), None)]
+    got = customers_by_span(daily_customers(spark.createDataFrame(rows, "brand string, day date, customer bigint")))
+    want = [("a", month(1), month(1), 1), ("a", month(1), month(2), 1), ("a", month(1), month(3), 2), ("a", month(2), month(3), 1), ("a", month(3), month(3), 1),
+            ("b", month(1), month(2), 1), ("b", month(1), month(3), 1), ("b", month(2), month(2), 1), ("b", month(2), month(3), 1)]
+    assert_same_rows(got, want)

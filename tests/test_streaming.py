@@ -169,3 +169,87 @@ def test_late_reports_join_and_split_spells(spark, scratch):
             4: [(7, at(0), at(2), 1), (7, at(4), at(10), 2), (7, at(12), at(39), 2), (7, at(40), at(41), 1), (7, at(60), None, 1)],
         }
         assert_same_rows(spells, want[i])
+
+
+def test_unrelieved_reports_over_many_batches(spark, sf001, scratch):
+    from chisel.jobs.streams import UNRELIEVED_FULL_STATIONS_SQL
+
+    got = _replay(
+        spark, scratch, sf001, "station_status", stations.unrelieved_full_reports, write_changelog,
+        lambda out: read_changelog(spark, out, ["station_id", "ts"], "station_id bigint, ts timestamp"), parts=6,
+    )
+    assert_same_rows(got, duck(sf001).sql(UNRELIEVED_FULL_STATIONS_SQL).df())
+
+
+def test_relief_counts_up_to_the_last_second_and_from_late_reports(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2024, 5, 6, 10, 30, tzinfo=dt.timezone.utc)
+    at = lambda seconds: t0 + dt.timedelta(seconds=seconds)
+    # Made-up reports in order of arrival: station 1 is relieved after exactly an hour, 2 a second later, 3 by a late report.
+    batches = [[(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0), (4, 0, 2)], [(1, 3600, 5), (2, 3601, 5), (3, 3700, 0), (9, 4400, None)], [(3, 3590, 1), (9, 4500, 1)], [(9, 4501, 1)], [(9, 9000, None)]]
+    want = {2: [], 3: [(2, at(0))], 4: [(2, at(0)), (3, at(3700))]}
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    for i, rows in enumerate(batches):
+        part = spark.createDataFrame([(s, at(t), f, 1) for s, t, f in rows], SCHEMAS["station_status"]).toArrow()
+        pq.write_table(part, os.path.join(src, f"part-{i}.parquet"))
+        finish(write_changelog(stations.unrelieved_full_reports(file_stream(spark, src, SCHEMAS["station_status"], max_files_per_trigger=1)), f"{scratch}/out", f"{scratch}/chk"))
+        if i in want:
+            assert_same_rows(read_changelog(spark, f"{scratch}/out", ["station_id", "ts"], "station_id bigint, ts timestamp"), want[i])
+
+
+def test_compaction_is_invisible_to_readers(spark, scratch):
+    from chisel.streaming.compaction import BatchTable
+
+    rows = lambda a, b: [(i,) for i in range(a, b)]
+    batch = lambda i: spark.createDataFrame(rows(100 * i, 100 * i + 100), "x bigint")
+    table = BatchTable(spark, f"{scratch}/table", "x bigint", keep_seconds=3600)
+    assert table.read().count() == 0
+    for i in range(5):
+        table.append(batch(i), i)
+    before = table.read()
+    table.compact()
+    assert len(table.live()) == 1 and len(os.listdir(f"{scratch}/table")) == 6
+    assert_same_rows(before, rows(0, 500))  # planned before the merge, read after it
+    assert_same_rows(table.read(), rows(0, 500))
+    table.append(batch(3), 3)  # a batch replayed after it was merged
+    table.append(batch(5), 5)
+    # A merge that stopped before its end leaves a folder without a mark.
+    os.makedirs(f"{scratch}/table/000000000000-000000000005")
+    assert_same_rows(table.read(), rows(0, 600))
+    again = BatchTable(spark, f"{scratch}/table", "x bigint", keep_seconds=0)
+    again.compact()
+    again.append(batch(6), 6)
+    again.compact()
+    assert_same_rows(again.read(), rows(0, 700))
+    assert list(again.live()) == ["000000000000-000000000006"]
+    # What this run made and replaced is gone; folders of the earlier run stay, unread.
+    singles = [f"{i:012d}-{i:012d}" for i in range(6)]
+    assert sorted(os.listdir(f"{scratch}/table")) == sorted([*singles, "000000000000-000000000004", "000000000000-000000000006"])
+
+
+def test_full_files_are_not_merged_again(spark, scratch):
+    from chisel.streaming.compaction import BatchTable
+
+    table = BatchTable(spark, f"{scratch}/table", "x bigint", file_bytes=3000, keep_seconds=0)
+    for i, size in enumerate([10, 10, 5000, 10, 10, 10]):
+        table.append(spark.range(size).toDF("x").coalesce(1), i)
+    table.compact()
+    assert [f[-1] for f in table.live()] == ["1", "2", "5"]
+    table.compact()
+    assert [f[-1] for f in table.live()] == ["1", "2", "5"]
+    assert table.read().count() == 5050
+
+
+def test_compacted_stream_resumes(spark, sf0001, scratch):
+    from chisel.jobs.streams import compacted_reports
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    source = os.path.join(sf0001, "station_status.parquet")
+    _write_parts(source, src, 7, 0, 4)
+    compacted_reports(spark, src, f"{scratch}/base", every=2, keep_seconds=0)
+    _write_parts(source, src, 7, 4, 7)
+    got = compacted_reports(spark, src, f"{scratch}/base", every=2, keep_seconds=0)
+    assert_same_rows(got, Tables(spark, sf0001).station_status)
