@@ -3,7 +3,7 @@
 Iterative proportional fitting: the token weight of each combination of
 categories is raked to one marginal after the other until all hold.  A
 document's chance of being drawn is its combination's factor, scaled so that the
-largest is 1.
+sample has the wanted size; combinations too rare for their share are kept whole.
 """
 
 from __future__ import annotations
@@ -74,11 +74,24 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     return cells
 
 
+def _scale(factors: DataFrame, size: float, tolerance: float = 0.001, max_steps: int = 100) -> float:
+    """What to multiply each ``factor`` by so that chances, at most 1, draw the share ``size`` of all ``tokens``."""
+    chance = lambda scale: F.least(F.lit(1.0), F.col("factor") * scale)
+    total, scale = factors.agg(F.sum("tokens")).first()[0] or 0.0, 1.0
+    for _ in range(max_steps):
+        drawn, rest = factors.agg(F.sum(F.col("tokens") * chance(scale)), F.sum(F.when((F.col("factor") > 0) & (chance(scale) < 1), F.col("tokens")))).first()
+        if not drawn or abs(drawn / total - size) <= tolerance * size or (not rest and drawn < size * total):
+            break
+        scale *= size * total / drawn
+    return scale
+
+
 def mixing_probabilities(
     docs: DataFrame,
     categories: Mapping[str, Column],
     targets: Mapping[str, DataFrame] | None = None,
     power: float = 0.9,
+    size: float = 0.8,
     id_col: str = "doc_id",
     text: str = "text",
     seed: int = 0,
@@ -87,7 +100,10 @@ def mixing_probabilities(
 
     ``categories`` names the marginals and gives each one's column; ``targets``
     holds the wanted shares, by default each category's present share raised to
-    ``power``.  A null category is one of its own, named ``""``.  Documents without
+    ``power``.  ``size`` is the share of all tokens to draw.  Combinations that would
+    be needed more than once are kept whole, so the nearer ``size`` is to 1, the
+    nearer the sample's shares are to those of ``docs``.
+    A null category is one of its own, named ``""``.  Documents without
     words weigh nothing and are never drawn.  The draw depends on the seed, the id
     and the text alone, so it repeats however the table is split, and repeated rows
     stay or go together.
@@ -102,8 +118,7 @@ def mixing_probabilities(
         names[name]: targets[name] if targets else tempered_shares(cells, F.col(names[name]), F.col("tokens"), power) for name in categories
     }
     factors = rake(cells, wanted)
-    largest = factors.agg(F.max("factor")).first()[0] or 1.0
-    chances = factors.select(*keys, (F.col("factor") / largest).alias("probability"))
+    chances = factors.select(*keys, F.least(F.lit(1.0), F.col("factor") * _scale(factors, size)).alias("probability"))
     return (
         docs.select(F.struct(*docs.columns).alias("row"), *values, tokens.alias("tokens"), draw.alias("draw"))
         .join(chances, keys, "left")

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from chisel.llm.components import components
 from chisel.llm.shingles import WordHashes, band_keys, circulant_minhashes, lowered_words, window_hashes
 from chisel.llm.similar import similar_links
-from chisel.llm.storage import stored
+from chisel.workspace import Scratch
 
 PARAGRAPH, PLACES, SHINGLE = 20, 31, 5
-# Eight bands of two coordinates miss about one pair in 700 at similarity 0.75.
-BANDS, ROWS = 8, 2
+# Five bands of one coordinate miss about one pair in 1,000 at similarity 0.75.
+BANDS, ROWS = 5, 1
 _SIZE = PARAGRAPH - SHINGLE + 1
 
 
@@ -109,7 +109,7 @@ def _windows_near(text: Column | str, starts: Column | str, clusters: Column | s
     return build(text, starts, clusters)
 
 
-def _shared_windows(plain: DataFrame, marked: DataFrame) -> DataFrame:
+def _shared_windows(plain: DataFrame, marked: DataFrame, scratch: Scratch) -> DataFrame:
     """``id, start, cluster, kept`` for every 20 words near a repeated paragraph that another document has there too.
 
     Two documents that share 50 words cut a common paragraph at most 30 words from
@@ -117,7 +117,7 @@ def _shared_windows(plain: DataFrame, marked: DataFrame) -> DataFrame:
     """
     by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("start", "cluster")).alias("at"))
     near = plain.join(by_doc, "id").select("id", _windows_near("text", "at.start", "at.cluster").alias("near"))
-    windows = stored(near.select("id", F.inline(F.arrays_zip("near.place", "near.window", "near.cluster"))), "windows")
+    windows = scratch.store(near.select("id", F.inline(F.arrays_zip("near.place", "near.window", "near.cluster"))), "windows")
     shared = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("cluster").alias("cluster"))
     return (
         windows.select("id", "place", "window")
@@ -139,13 +139,17 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     passages; rows that repeat an id count as one document.
     """
     plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    cut = stored(plain.select("id", paragraphs("text").alias("p")).select("id", "p.*").where(F.size("starts") > 0), "paragraphs")
+    # Each table goes once those made from it are stored: together they would take several times the room of the texts.
+    scratch = Scratch(docs.sparkSession, "passages")
+    cut = scratch.store(plain.select("id", paragraphs("text").alias("p")).select("id", "p.*").where(F.size("starts") > 0), "paragraphs")
     places = cut.select("id", "starts", "contents", F.posexplode("keys").alias("i", "key"))
     index = F.floor(F.col("i") / BANDS).cast("int")
     places = places.select("key", "id", F.get("starts", index).alias("start"), F.get("contents", index).alias("content"))
     shared = cut.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    shared = stored(shared.where("low < high").select("key"), "shared")
-    hits = stored(places.join(shared, "key"), "hits")
+    shared = scratch.store(shared.where("low < high").select("key"), "shared")
+    hits = scratch.store(places.join(shared, "key"), "hits")
+    scratch.drop("paragraphs")
+    scratch.drop("shared")
 
     def sets_of(contents: DataFrame) -> DataFrame:
         first = hits.join(contents.select(F.col("id").alias("content")), "content", "left_semi")
@@ -160,14 +164,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
 
     links = similar_links(hits.select("key", F.col("content").alias("id")).distinct(), sets_of, similarity)
     found = hits.select("id", "start", "content").distinct().join(components(links).withColumnRenamed("id", "content"), "content", "left")
-    found = stored(found.select("id", "start", F.coalesce("component", "content").alias("cluster")), "found")
+    found = scratch.store(found.select("id", "start", F.coalesce("component", "content").alias("cluster")), "found")
+    scratch.drop("hits")
     clusters = found.groupBy("cluster").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    marked = stored(found.join(clusters, "cluster").select("id", "start", "cluster", (F.col("id") == F.col("first")).alias("kept")), "marked")
+    marked = scratch.store(found.join(clusters, "cluster").select("id", "start", "cluster", (F.col("id") == F.col("first")).alias("kept")), "marked")
+    scratch.drop("found")
     # Places chosen within one shared passage are at most PLACES words apart.
     by_doc = Window.partitionBy("id", "kept").orderBy("start")
     begins = F.coalesce((F.col("start") - F.lag("start").over(by_doc) > PLACES).cast("int"), F.lit(1))
     passages = (
-        marked.unionByName(_shared_windows(plain, marked))
+        marked.unionByName(_shared_windows(plain, marked, scratch))
         .withColumn("begins", begins)
         .withColumn("passage", F.sum("begins").over(by_doc))
         .groupBy("id", "kept", "passage")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chisel.llm.components import components
 from chisel.llm.storage import stored
+from chisel.workspace import Scratch
 
 
 def _alike(common: Column, total: Column, similarity: Fraction) -> Column:
@@ -72,19 +73,25 @@ def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     """
     bound = Fraction(similarity).limit_denominator(1000)
     shared = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    buckets = stored(members.join(shared.select("key", "first"), "key"), "buckets")
-    sets = stored(sets_of(buckets.select("id").distinct()), "sets")
+    scratch = Scratch(members.sparkSession, "similar")
+    buckets = scratch.store(members.join(shared.select("key", "first"), "key"), "buckets")
+    sets = scratch.store(sets_of(buckets.select("id").distinct()), "sets")
     stars = buckets.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     links = stored(verified(stars, sets, bound), "links")
-    labelled = stored(
+    labelled = scratch.store(
         buckets.join(components(links), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component")),
         "labelled",
     )
+    scratch.drop("buckets")
     # A bucket of two was settled by the comparison with its first member.
     split = (
         labelled.groupBy("key")
         .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
         .where("low < high AND n > 2")
     )
-    rest = stored(labelled.join(split.select("key"), "key", "left_semi").select("id", "component").distinct(), "rest")
-    return links.unionByName(stored(verified(rare_item_pairs(rest, sets, bound), sets, bound), "links"))
+    rest = scratch.store(labelled.join(split.select("key"), "key", "left_semi").select("id", "component").distinct(), "rest")
+    scratch.drop("labelled")
+    further = stored(verified(rare_item_pairs(rest, sets, bound), sets, bound), "links")
+    scratch.drop("rest")
+    scratch.drop("sets")
+    return links.unionByName(further)

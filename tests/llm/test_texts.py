@@ -161,10 +161,19 @@ def test_mixing_odd_rows(spark):
     got = mixing.mixing_probabilities(docs, mixing.source_language_topic()).collect()
     assert len(got) == 53 and all(0 <= r.probability <= 1 for r in got)
     assert not any(r.kept for r in got if r.row.doc_id >= 60)
-    assert max(r.probability for r in got) == 1
     assert mixing.mixing_probabilities(docs.limit(0), mixing.source_language_topic()).count() == 0
 
 
+@pytest.mark.parametrize("size", [0.3, 0.8, 1.0])
+def test_a_rare_combination_does_not_shrink_the_sample(spark, size):
+    rows = [(i, "some words here " * (1 + i % 5), "rare" if i < 3 else f"s{i % 2}", "en" if i % 3 else "de") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    got = mixing.mixing_probabilities(docs, mixing.source_language_topic(), size=size, power=0.5).toPandas()
+    assert abs((got.tokens * got.probability).sum() - size * got.tokens.sum()) <= 0.002 * got.tokens.sum()
+    source = got.row.map(lambda r: r["source"])
+    assert got.probability[source == "rare"].min() >= got.probability[source != "rare"].max() * 0.999
+
+
 def test_quotations(spark):
     rows = [
         (1, 0, "user", "How do I sort?\nIt is a table."),
