@@ -2,6 +2,12 @@
 
 ``run`` applies ``STAGES`` in order.  Each stage takes what the one before kept,
 written as Parquet, so a failed run can be taken up at the last finished stage.
+
+Stages keep all columns of the documents, whatever their names, but for the last.
+Rows without an id or a text pass the stages that have no reason to drop them;
+source mixing draws only documents with words.  Rows that repeat an id are one
+document: they stay or go together, and near deduplication keeps them all.  An
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,13 +31,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that repeat an earlier one; those left without a word are dropped."""
-    lines = line_dedup.without_repeated_lines(docs)
+    # Columns of the documents stay in a struct, where no name of theirs can clash.
+    lines = line_dedup.without_repeated_lines(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
     changed = F.col("lines_removed") > 0
-    return (
-        lines.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-        .withColumn("n_chars", F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-        .select(*docs.columns)
-    )
+    new = {"text": F.col("text"), "n_chars": F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("row.n_chars"))}
+    kept = lines.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
