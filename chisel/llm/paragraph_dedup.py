@@ -27,6 +27,7 @@ from chisel.workspace import Scratch
 PARAGRAPH, PLACES, SHINGLE = 20, 31, 5
 # Five bands of one coordinate miss about one pair in 1,000 at similarity 0.75.
 BANDS, ROWS = 5, 1
+_PART_ROWS = 1000
 _SIZE = PARAGRAPH - SHINGLE + 1
 
 
@@ -53,14 +54,15 @@ def paragraphs(text: Column | str) -> Column:
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         order = np.cumprod(np.full(_SIZE, 0x9E3779B97F4A7C15, np.uint64))
-        for texts in batches:
+        parts = (rows.iloc[at : at + _PART_ROWS] for rows in batches for at in range(0, len(rows), _PART_ROWS))
+        for texts in parts:
             starts, items = [], [np.empty((0, _SIZE), np.uint64)]
             for t in texts:
                 shingles = window_hashes(hashes.of(lowered_words(t)), SHINGLE)
                 starts.append(paragraph_starts(shingles).astype(np.int32))
                 if len(starts[-1]):
                     items.append(_items(shingles, starts[-1]))
-            # Signatures of all texts at once: most texts have few paragraphs.
+            # Signatures of many texts at once: most texts have few paragraphs.
             rows = np.concatenate(items)
             ends = np.cumsum([len(x) for x in starts])[:-1]
             contents = (rows * order).sum(axis=1, dtype=np.uint64).view(np.int64)
