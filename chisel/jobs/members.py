@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chisel.plans import members as plans
 from chisel.sources.tables import Tables
@@ -82,3 +85,34 @@ def member_full_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 MEMBER_FULL_NAMES_SQL = """
 SELECT user_id, concat_ws('_', name, surname) AS full_name FROM members
 """
+
+
+# The tables that name members, and the columns that do.
+MEMBER_COLUMNS = {
+    "members": ["user_id"],
+    "friendships": ["user_a", "user_b"],
+    "views": ["user_id"],
+    "preferences": ["user_id"],
+}
+
+
+def erase_members(spark: SparkSession, tables: dict[str, DataFrame], requests: DataFrame, target: str) -> DataFrame:
+    """Write ``tables`` below ``target`` without the rows that name a member of ``requests (user_id)``.
+
+    ``tables`` are some or all of ``MEMBER_COLUMNS``, read from elsewhere than
+    ``target``.  Other rows stay as stored, repeats and nulls included.  Each table is
+    replaced as a whole, so after a stop halfway the same call gives the same tables.
+    Returns ``table_name, n_erased, n_left``, counted from what was written.
+    """
+    asked = requests.select("user_id").where("user_id IS NOT NULL").distinct()
+    accounts = []
+    for name, table in tables.items():
+        left = table
+        for column in MEMBER_COLUMNS[name]:
+            left = left.join(asked.withColumnRenamed("user_id", column), column, "left_anti")
+        left.select(*table.columns).write.mode("overwrite").parquet(f"{target}/{name}")
+        written = spark.read.schema(table.schema).parquet(f"{target}/{name}")
+        rows = table.select(F.lit(1).alias("erased"), F.lit(0).alias("left")).unionAll(written.select(F.lit(-1), F.lit(1)))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+        accounts.append(rows.agg(total("erased").alias("n_erased"), total("left").alias("n_left")).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionAll, accounts)

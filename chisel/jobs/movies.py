@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chisel.operators.sampling import file_row_draw
 from chisel.operators.sampling import shuffle_rows as shuffle
 from chisel.plans import movies as plans
-from chisel.plans import recommend
+from chisel.plans import recommend, watching
 from chisel.sources.files import read_csv
 from chisel.sources.sinks import TIMESTAMP_FORMAT, write_csv, write_partitioned
 from chisel.sources.tables import SCHEMAS, Tables
@@ -196,3 +198,41 @@ def movie_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     history = t.views.where((F.col("user_id") + F.col("movie_id")) % 5 != 0)
     return recommend.movie_recommendations(history, t.movies, 10)
+
+
+def peak_concurrent_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most movies being watched at one moment of each day, and when."""
+    return watching.peak_concurrent_views(Tables(spark, tables_dir).views)
+
+
+PEAK_CONCURRENT_VIEWS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM views WHERE end_ts > start_ts),
+midnights AS (SELECT unnest(generate_series(date_trunc('day', min(start_ts)), max(end_ts), INTERVAL 1 DAY)) AS moment FROM v),
+changes AS (SELECT moment, sum(change) AS change FROM (
+  SELECT start_ts AS moment, 1 AS change FROM v UNION ALL SELECT end_ts, -1 FROM v UNION ALL SELECT moment, 0 FROM midnights) GROUP BY moment),
+running AS (SELECT moment, CAST(timezone('UTC', moment) AS DATE) AS day, CAST(sum(change) OVER (ORDER BY moment) AS BIGINT) AS n FROM changes)
+SELECT day, n AS peak, moment AS peak_ts FROM running WHERE n > 0
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, moment) = 1
+"""
+
+
+def member_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members still watching each month after the one in which they began."""
+    return watching.member_retention(Tables(spark, tables_dir).views)
+
+
+MEMBER_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', start_ts)) AS DATE) AS month FROM views),
+c AS (SELECT user_id, min(month) AS cohort FROM a GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS n FROM c GROUP BY cohort),
+grid AS (SELECT cohort, n, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM a), INTERVAL 1 MONTH)) AS DATE) AS month FROM sizes),
+active AS (SELECT cohort, month, count(*) AS n_active FROM a JOIN c USING (user_id) GROUP BY 1, 2)
+SELECT g.cohort AS cohort_month, CAST(date_diff('month', g.cohort, g.month) AS INTEGER) AS months_later, g.n AS n_members,
+  coalesce(n_active, 0) AS n_active
+FROM grid g LEFT JOIN active USING (cohort, month)
+"""
+
+
+def churn_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that a member watches nothing more from July 2020 on."""
+    return watching.churn_risk(Tables(spark, tables_dir).views, dt.datetime(2020, 7, 1, tzinfo=dt.timezone.utc))

@@ -324,6 +324,20 @@ SELECT sensor_id, ts, pm10, local_median FROM j WHERE round(pm10 - local_median,
 """
 
 
+def sensor_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and zone, the usual difference of its PM10 from the other sensors there."""
+    return plans.sensor_bias(_readings(spark, tables_dir))
+
+
+SENSOR_BIAS_SQL = """
+WITH d AS (SELECT sensor_id, zone, CAST(timezone('UTC', ts) AS DATE) AS day, median(pm10) AS v
+           FROM (SELECT DISTINCT * FROM sensor_readings WHERE pm10 IS NOT NULL) GROUP BY 1, 2, 3),
+c AS (SELECT a.sensor_id, a.zone, a.day, any_value(a.v) - median(b.v) AS diff
+      FROM d a LEFT JOIN d b ON b.zone = a.zone AND b.day = a.day AND b.sensor_id <> a.sensor_id GROUP BY 1, 2, 3)
+SELECT sensor_id, zone, count(diff) AS n_days, round(median(diff), 6) AS bias FROM c GROUP BY 1, 2
+"""
+
+
 def load_reading_lines(spark: SparkSession, lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     """Parse text lines ``sensor,yyyy-MM-dd,pm10`` into ``table``; malformed lines go to ``quarantine`` as they are.
 

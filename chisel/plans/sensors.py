@@ -279,6 +279,35 @@ def pm10_spikes(readings: DataFrame, radius_minutes: int = 5, limit: float = 50.
     return judged.where(F.round(F.col("pm10") - F.col("local_median"), 6) > limit)
 
 
+def sensor_bias(readings: DataFrame) -> DataFrame:
+    """``sensor_id, zone, n_days, bias``: by how much a sensor's PM10 usually differs from the others' in its zone.
+
+    A sensor's value of a UTC day is the median of its readings, repeated rows
+    counting once.  It is held against the median of the other sensors' values of
+    that day; ``bias`` is the median of these differences, NULL for a sensor that
+    never had company.
+    """
+    values = (
+        readings.where(F.col("pm10").isNotNull())
+        .distinct()
+        .groupBy("sensor_id", "zone", utc_date("ts").alias("day"))
+        .agg(F.median("pm10").alias("value"))
+    )
+    same_day = Window.partitionBy("zone", "day")
+    ranked = values.withColumn("place", F.row_number().over(same_day.orderBy("value", "sensor_id"))).withColumn("n", F.count(F.lit(1)).over(same_day))
+    # Leaving one value out moves the median by one place at most, so three middle values serve all sensors.
+    half = F.floor(F.col("n") / 2)
+    for i in range(3):
+        ranked = ranked.withColumn(f"middle_{i}", F.max(F.when(F.col("place") == half + i, F.col("value"))).over(same_day))
+    without_own = lambda i: F.when(half + i < F.col("place"), F.col(f"middle_{i}")).otherwise(F.col(f"middle_{i + 1}"))
+    others = F.when(F.col("n") % 2 == 0, without_own(0)).otherwise((without_own(0) + without_own(1)) / 2)
+    return (
+        ranked.withColumn("difference", F.when(F.col("n") > 1, F.col("value") - others))
+        .groupBy("sensor_id", "zone")
+        .agg(F.count("difference").alias("n_days"), F.round(F.median("difference"), 6).alias("bias"))
+    )
+
+
 _DAY, _NUMBER = r"^\d{4}-\d{2}-\d{2}$", r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
