@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chisel.llm.components import components
-from chisel.llm.shingles import WordHashes, band_keys, circulant_minhashes, lowered_words, window_hashes
+from chisel.llm.shingles import band_keys, circulant_minhashes, window_hashes, word_hashes
 from chisel.llm.similar import similar_links
 from chisel.workspace import Scratch
 
@@ -28,6 +28,7 @@ PARAGRAPH, PLACES, SHINGLE = 20, 31, 5
 # Five bands of one coordinate miss about one pair in 1,000 at similarity 0.75.
 BANDS, ROWS = 5, 1
 _PART_ROWS = 1000
+_PLACE_BITS = np.uint64(0xFFFFFFFF)
 _SIZE = PARAGRAPH - SHINGLE + 1
 
 
@@ -36,10 +37,14 @@ def paragraph_starts(shingles: np.ndarray) -> np.ndarray:
     places = len(shingles) - (PARAGRAPH - SHINGLE)
     if places < 1:
         return np.empty(0, np.int64)
-    if places <= PLACES:
-        return np.array([int(shingles[:places].argmin())])
-    views = np.lib.stride_tricks.sliding_window_view(shingles[:places], PLACES)
-    return np.unique(views.argmin(axis=1) + np.arange(len(views)))
+    # A hash and its place in one number: the least of them tells the place, the first among equals.
+    least = (shingles[:places] & ~_PLACE_BITS) | np.arange(places, dtype=np.uint64)
+    covered = 1
+    while covered < min(PLACES, places):
+        step = min(covered, PLACES - covered, places - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return np.unique(least & _PLACE_BITS).astype(np.int64)
 
 
 def _items(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -52,13 +57,12 @@ def paragraphs(text: Column | str) -> Column:
 
     @F.pandas_udf("starts array<int>, contents array<bigint>, keys array<bigint>")
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         order = np.cumprod(np.full(_SIZE, 0x9E3779B97F4A7C15, np.uint64))
         parts = (rows.iloc[at : at + _PART_ROWS] for rows in batches for at in range(0, len(rows), _PART_ROWS))
         for texts in parts:
             starts, items = [], [np.empty((0, _SIZE), np.uint64)]
             for t in texts:
-                shingles = window_hashes(hashes.of(lowered_words(t)), SHINGLE)
+                shingles = window_hashes(word_hashes(t), SHINGLE)
                 starts.append(paragraph_starts(shingles).astype(np.int32))
                 if len(starts[-1]):
                     items.append(_items(shingles, starts[-1]))
@@ -77,11 +81,10 @@ def paragraphs(text: Column | str) -> Column:
 def _shingles_at(text: Column | str, starts: Column | str) -> Column:
     @F.pandas_udf("array<array<bigint>>")
     def build(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
         for texts, places in batches:
             found = []
             for t, at in zip(texts, places):
-                items = _items(window_hashes(hashes.of(lowered_words(t)), SHINGLE), at)
+                items = _items(window_hashes(word_hashes(t), SHINGLE), at)
                 found.append([np.unique(x).view(np.int64) for x in items])
             yield pd.Series(found)
 
@@ -93,11 +96,10 @@ def _windows_near(text: Column | str, starts: Column | str, clusters: Column | s
 
     @F.pandas_udf("place array<int>, window array<bigint>, cluster array<bigint>")
     def build(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for texts, places, marks in batches:
             rows = []
             for t, at, cluster in zip(texts, places, marks):
-                windows = window_hashes(hashes.of(lowered_words(t)), PARAGRAPH)
+                windows = window_hashes(word_hashes(t), PARAGRAPH)
                 order = np.argsort(at)
                 at, cluster = at[order], cluster[order]
                 near = np.unique(at[:, None] + np.arange(1 - PLACES, PLACES))
@@ -154,8 +156,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     scratch.drop("shared")
 
     def sets_of(contents: DataFrame) -> DataFrame:
-        first = hits.join(contents.select(F.col("id").alias("content")), "content", "left_semi")
-        first = first.groupBy("content").agg(F.min(F.struct("id", "start")).alias("at"))
+        # One row for each content before the join: a single one may stand in most documents.
+        first = hits.groupBy("content").agg(F.min(F.struct("id", "start")).alias("at"))
+        first = first.join(contents.select(F.col("id").alias("content")), "content", "left_semi")
         by_doc = first.groupBy("at.id").agg(F.collect_list(F.struct("content", "at.start")).alias("wanted"))
         return (
             plain.join(by_doc, "id")

@@ -32,6 +32,12 @@ def lowered_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """The hash of each word of a text, for callers that meet most words once; equal to those of ``WordHashes``."""
+    words = lowered_words(text)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for every ``size`` consecutive word hashes; one for all of them if there are fewer."""
     if not len(hashes):

@@ -13,7 +13,7 @@ import pytest
 from chisel.llm.components import components
 from chisel.llm.line_dedup import without_repeated_lines
 from chisel.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from chisel.llm.paragraph_dedup import BANDS, ROWS, repeated_passages
+from chisel.llm.paragraph_dedup import BANDS, PARAGRAPH, PLACES, ROWS, SHINGLE, paragraph_starts, repeated_passages
 from chisel.llm.shingles import band_keys, circulant_minhashes
 
 DOCS = "doc_id bigint, text string, kept string"
@@ -195,3 +195,16 @@ def test_bands_miss_less_than_one_in_a_hundred_similar_paragraphs():
     common = items(12)  # of 16 in the union: a similarity of 0.75
     one, other = (band_keys(circulant_minhashes(np.hstack([common, items(2)]), BANDS * ROWS), ROWS) for _ in range(2))
     assert (one != other).all(axis=1).mean() < 0.01
+
+
+def test_paragraphs_start_at_the_least_hash_of_each_stretch():
+    pick = np.random.default_rng(1)
+    for length in [*range(60), 500]:
+        # Few different hashes give ties, of which the first counts.
+        for values in (3, 2**31):
+            hashes = [int(x) << 32 for x in pick.integers(0, values, length)]
+            places = max(length - PARAGRAPH + SHINGLE, 0)
+            size = min(PLACES, places)
+            stretches = [range(i, i + size) for i in range(places - size + 1)] if places else []
+            expected = sorted({min(s, key=lambda at: (hashes[at], at)) for s in stretches})
+            assert paragraph_starts(np.array(hashes, np.uint64)).tolist() == expected
