@@ -5,9 +5,9 @@ the layout: a paragraph is 20 consecutive words starting where the text itself
 chooses, at the smallest hash among 31 successive places.  Any 50 words that two
 documents share then hold a paragraph which both of them cut alike.  Paragraphs
 are banded by MinHash, compared by exact Jaccard similarity and clustered; the
-first document of a cluster keeps its passage.  Around each repeated paragraph,
-every 20 consecutive words are then looked up, which shows where the shared text
-begins and ends.
+first document of a cluster keeps its passage.  Around repeated paragraphs that do
+not have the same neighbours everywhere, every 20 consecutive words are then looked
+up, which shows where the shared text begins and ends.
 """
 
 from __future__ import annotations
@@ -91,36 +91,59 @@ def _shingles_at(text: Column | str, starts: Column | str) -> Column:
     return build(text, starts)
 
 
-def _windows_near(text: Column | str, starts: Column | str, clusters: Column | str) -> Column:
-    """Places less than ``PLACES`` from a start, a hash of the ``PARAGRAPH`` words at each, and the closest start's cluster."""
+def _open_ends(marked: DataFrame) -> DataFrame:
+    """``id, start, cluster, before, after``: repeated paragraphs, and on which sides the shared text may begin or end.
+
+    A side is settled where the same paragraph follows at the same distance in every
+    document: both belong to one passage everywhere.  Inside copies of long texts
+    nearly all sides are.
+    """
+    by_doc = Window.partitionBy("id").orderBy("start")
+
+    def neighbour(column: Column) -> Column:
+        distance = F.abs(column["start"] - F.col("start"))
+        return F.when((distance <= PLACES) & (column["kept"] == F.col("kept")), F.struct(column["content"].alias("content"), distance.alias("distance")))
+
+    own = F.struct("content", "start", "kept")
+    sides = marked.withColumn("previous", F.lag(own).over(by_doc)).withColumn("next", F.lead(own).over(by_doc))
+    sides = sides.select("id", "start", "cluster", "content", neighbour(F.col("previous")).alias("previous"), neighbour(F.col("next")).alias("next"))
+    differs = lambda side: (F.count(side) < F.count(F.lit(1))) | (F.min(side) != F.max(side))
+    contents = sides.groupBy("content").agg(differs("previous").alias("before"), differs("next").alias("after"))
+    return sides.join(contents.where("before OR after"), "content").select("id", "start", "cluster", "before", "after")
+
+
+def _windows_near(text: Column | str, ends: str) -> Column:
+    """Places less than ``PLACES`` from a start on its open sides, a hash of the ``PARAGRAPH`` words at each, and the closest start's cluster."""
 
     @F.pandas_udf("place array<int>, window array<bigint>, cluster array<bigint>")
-    def build(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, places, marks in batches:
+    def build(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        steps = np.arange(1 - PLACES, PLACES)
+        for columns in batches:
             rows = []
-            for t, at, cluster in zip(texts, places, marks):
+            for t, at, cluster, before, after in zip(*columns):
                 windows = window_hashes(word_hashes(t), PARAGRAPH)
                 order = np.argsort(at)
+                wanted = ((steps <= 0) | after[order, None]) & ((steps >= 0) | before[order, None])
                 at, cluster = at[order], cluster[order]
-                near = np.unique(at[:, None] + np.arange(1 - PLACES, PLACES))
+                near = np.unique((at[:, None] + steps)[wanted])
                 near = near[(near >= 0) & (near < len(windows))]
-                after = np.searchsorted(at, near).clip(max=len(at) - 1)
-                before = (after - 1).clip(min=0)
-                closest = np.where(np.abs(at[after] - near) <= np.abs(at[before] - near), after, before)
+                right = np.searchsorted(at, near).clip(max=len(at) - 1)
+                left = (right - 1).clip(min=0)
+                closest = np.where(np.abs(at[right] - near) <= np.abs(at[left] - near), right, left)
                 rows.append((near.astype(np.int32), windows[near].view(np.int64), cluster[closest]))
             yield pd.DataFrame(rows, columns=["place", "window", "cluster"])
 
-    return build(text, starts, clusters)
+    return build(text, *[F.col(f"{ends}.{c}") for c in ("start", "cluster", "before", "after")])
 
 
 def _shared_windows(plain: DataFrame, marked: DataFrame, scratch: Scratch) -> DataFrame:
-    """``id, start, cluster, kept`` for every 20 words near a repeated paragraph that another document has there too.
+    """``id, start, cluster, kept`` for every 20 words at an open end of a passage that another document has there too.
 
     Two documents that share 50 words cut a common paragraph at most 30 words from
     either end, so these windows cover the shared words whole.
     """
-    by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("start", "cluster")).alias("at"))
-    near = plain.join(by_doc, "id").select("id", _windows_near("text", "at.start", "at.cluster").alias("near"))
+    by_doc = _open_ends(marked).groupBy("id").agg(F.collect_list(F.struct("start", "cluster", "before", "after")).alias("at"))
+    near = plain.join(by_doc, "id").select("id", _windows_near("text", "at").alias("near"))
     windows = scratch.store(near.select("id", F.inline(F.arrays_zip("near.place", "near.window", "near.cluster"))), "windows")
     shared = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("cluster").alias("cluster"))
     return (
@@ -139,7 +162,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     with the smallest id keeps a cluster's passages.  Every passage of 50 words or more
     that is repeated word for word is found and covered from its first word to its
     last, and shorter ones, from 20 words on, where a paragraph falls into them.
-    Next to a changed word, a rest of less than 20 equal words may be left out.  Null texts and rows without an id have no
+    Next to a changed word, a rest of less than 50 equal words without a common
+    paragraph may be left out.  Null texts and rows without an id have no
     passages; rows that repeat an id count as one document.
     """
     plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
@@ -169,16 +193,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
 
     links = similar_links(hits.select("key", F.col("content").alias("id")).distinct(), sets_of, similarity)
     found = hits.select("id", "start", "content").distinct().join(components(links).withColumnRenamed("id", "content"), "content", "left")
-    found = scratch.store(found.select("id", "start", F.coalesce("component", "content").alias("cluster")), "found")
+    found = scratch.store(found.select("id", "start", "content", F.coalesce("component", "content").alias("cluster")), "found")
     scratch.drop("hits")
     clusters = found.groupBy("cluster").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    marked = scratch.store(found.join(clusters, "cluster").select("id", "start", "cluster", (F.col("id") == F.col("first")).alias("kept")), "marked")
+    marked = scratch.store(found.join(clusters, "cluster").select("id", "start", "content", "cluster", (F.col("id") == F.col("first")).alias("kept")), "marked")
     scratch.drop("found")
     # Places chosen within one shared passage are at most PLACES words apart.
     by_doc = Window.partitionBy("id", "kept").orderBy("start")
     begins = F.coalesce((F.col("start") - F.lag("start").over(by_doc) > PLACES).cast("int"), F.lit(1))
     passages = (
-        marked.unionByName(_shared_windows(plain, marked, scratch))
+        marked.drop("content").unionByName(_shared_windows(plain, marked, scratch))
         .withColumn("begins", begins)
         .withColumn("passage", F.sum("begins").over(by_doc))
         .groupBy("id", "kept", "passage")
