@@ -126,7 +126,7 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> Dat
 
     def keyed(df: DataFrame, name: str) -> DataFrame:
         part = lambda i: F.substring(F.col(name), 1 + i * _DIGITS, _DIGITS)
-        keys = [F.concat(F.lit(f"{n}:"), *[part(i) for i in chosen]) for n, chosen in enumerate(choices)]
+        keys = [F.xxhash64(F.lit(n), *[part(i) for i in chosen]) for n, chosen in enumerate(choices)]
         return df.where("print IS NOT NULL").select(F.col("print").alias(name)).distinct().select(name, F.explode(F.array(*keys)).alias("key"))
 
     apart = distance(F.col("query_print"), F.col("found"))
@@ -137,3 +137,16 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 6) -> Dat
         .select("query_print", F.col("found").alias("print"), apart.alias("distance"))
         .distinct()
     )
+
+
+def with_near_prints(prints: DataFrame, asked: Column, radius: int = 6) -> DataFrame:
+    """``prints`` with ``n_within_radius``: how many other rows have a ``fingerprint`` at most ``radius`` bits away.
+
+    Only the rows where ``asked`` holds are looked up, against all rows; the others
+    get null.  ``prints`` is read several times, so it should be a stored table.
+    """
+    bearers = prints.groupBy(F.col("fingerprint").alias("print")).agg(F.count(F.lit(1)).alias("n"))
+    queries = prints.where(asked).select(F.col("fingerprint").alias("print"))
+    near = within_radius(queries, bearers, radius).join(bearers, "print").groupBy("query_print").agg((F.sum("n") - 1).alias("n_within_radius"))
+    found = prints.where(asked).join(near, F.col("fingerprint") == F.col("query_print"), "left").drop("query_print")
+    return found.unionByName(prints.where(~F.coalesce(asked, F.lit(False))).withColumn("n_within_radius", F.lit(None).cast("bigint")))

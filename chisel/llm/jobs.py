@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chisel.llm import divergence, fingerprints, line_dedup, mixing, near_dedup, packing, paragraph_dedup, pieces, quality, search
+from chisel.llm.storage import stored
 from chisel.sources.tables import Tables
 
 # The SentencePiece model in the folder of public tokenizers that TOKENIZER_DIR names.
@@ -44,9 +45,10 @@ def distribution_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited version of it."""
+    """Fingerprints of every document and of an edited version of it; for every fiftieth id also how many others are close."""
     blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return fingerprints.edited_fingerprints(Tables(spark, tables_dir).documents, blocks=blocks)
+    prints = stored(fingerprints.edited_fingerprints(Tables(spark, tables_dir).documents, blocks=blocks), "fingerprints")
+    return fingerprints.with_near_prints(prints, F.col("doc_id") % 50 == 0)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

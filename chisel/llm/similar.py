@@ -18,6 +18,9 @@ from chisel.llm.components import components
 from chisel.llm.storage import stored
 from chisel.workspace import Scratch
 
+# Sets listed under one item that one task compares with those looking them up.
+_BLOCK = 2000
+
 
 def _alike(common: Column, total: Column, similarity: Fraction) -> Column:
     """Whether ``common / (total - common)`` reaches the bound, in whole numbers."""
@@ -36,28 +39,50 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFra
     )
 
 
-def rare_item_pairs(groups: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def rare_item_pairs(groups: DataFrame, sets: DataFrame, similarity: Fraction, scratch: Scratch) -> DataFrame:
     """Pairs from different components of ``groups (id, component)`` that can be similar.
 
     With items ordered from the rarest, two sets of that similarity share one of
     each set's first ``n - ceil(similarity * n) + 1`` items, and from their first
     common item on, both still have as many items as they must share.  Sets that
     have only frequent items in common are thus never paired.
+
+    The larger set of a pair looks up the smaller one, which must share more of its
+    items than the larger one, so fewer of them are listed.  Long lists are cut into
+    blocks, and the members of an item's main component are not held against each other.
     """
     items = groups.join(sets, "id").select("id", "component", F.size("items").alias("n"), F.explode("items").alias("item"))
     counts = items.groupBy("item").agg(F.count(F.lit(1)).alias("holders"))
     least = F.ceil(F.col("n") * F.lit(similarity.numerator) / F.lit(similarity.denominator))
-    first = (
+    left = F.col("n") - F.col("place") + 1
+    first = scratch.store(
         items.join(counts, "item")
         .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("holders", "item")))
         .where((F.col("place") <= F.col("n") - least + 1) & (F.col("holders") > 1))
+        .select("item", "id", "component", "n", left.alias("left"), _alike(left, 2 * F.col("n"), similarity).alias("listed")),
+        "first",
+    )
+    by_component = first.groupBy("item", "component").agg(F.count(F.lit(1)).alias("holders"), F.count_if("listed").alias("listed"))
+    lists = (
+        by_component.groupBy("item")
+        .agg(F.max_by("component", "holders").alias("main"), F.sum("listed").alias("listed"), F.count(F.lit(1)).alias("components"))
+        .where("listed > 0 AND components > 1")
+        .select("item", "main", F.ceil(F.col("listed") / _BLOCK).cast("int").alias("blocks"))
+    )
+    in_main = F.col("component") == F.col("main")
+    side = lambda x: [F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"), F.col("left").alias(f"left_{x}")]
+    smaller = first.where("listed").join(lists, "item").select(
+        "item",
+        F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
+        F.explode(F.when(in_main, F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("in_main"),
+        *side("a"),
     )
-    side = lambda x: first.select(
-        "item", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("n").alias(f"n{x}"), (F.col("n") - F.col("place") + 1).alias(f"left_{x}")
+    larger = first.join(lists, "item").select(
+        "item", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), in_main.alias("in_main"), *side("b")
     )
     return (
-        side("a").join(side("b"), "item")
-        .where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")))
+        smaller.join(larger, ["item", "block", "in_main"])
+        .where((F.struct("na", "a") < F.struct("nb", "b")) & (F.col("ca") != F.col("cb")))
         .where(_alike(F.least("left_a", "left_b"), F.col("na") + F.col("nb"), similarity))
         .select("a", "b")
         .distinct()
@@ -91,7 +116,8 @@ def similar_links(members: DataFrame, sets_of: Callable[[DataFrame], DataFrame],
     )
     rest = scratch.store(labelled.join(split.select("key"), "key", "left_semi").select("id", "component").distinct(), "rest")
     scratch.drop("labelled")
-    further = stored(verified(rare_item_pairs(rest, sets, bound), sets, bound), "links")
+    further = stored(verified(rare_item_pairs(rest, sets, bound, scratch), sets, bound), "links")
+    scratch.drop("first")
     scratch.drop("rest")
     scratch.drop("sets")
     return links.unionByName(further)

@@ -6,15 +6,18 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
+from chisel.llm import similar
 from chisel.llm.components import components
 from chisel.llm.line_dedup import without_repeated_lines
 from chisel.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from chisel.llm.paragraph_dedup import BANDS, PARAGRAPH, PLACES, ROWS, SHINGLE, paragraph_starts, repeated_passages
 from chisel.llm.shingles import band_keys, circulant_minhashes
+from chisel.workspace import Scratch
 
 DOCS = "doc_id bigint, text string, kept string"
 
@@ -79,6 +82,33 @@ def test_dropping_keeps_one_of_each_group_and_all_columns(spark, near_rows):
     assert {r.doc_id for r in got.collect()} == {None, *groups_by_brute_force(near_rows).values()}
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark):
+    template = prose(70, 250)
+    # Made-up pages: 71 % alike, but for the last ten, of which each repeats another page but for a word.
+    pages = [" ".join(template + prose(100_000 + i, 46)) for i in range(20_000)]
+    pages += [pages[17 * i + 5] + " end" for i in range(10)]
+    got = near_duplicate_groups(spark.createDataFrame(list(enumerate(pages)), "doc_id bigint, text string"))
+    assert {r.doc_id: r.component_id for r in got.where("NOT kept").collect()} == {20_000 + i: 17 * i + 5 for i in range(10)}
+
+
+@pytest.mark.parametrize("block", [1, 3, 2000])
+def test_rare_item_pairs_hold_every_similar_pair(spark, monkeypatch, block):
+    monkeypatch.setattr(similar, "_BLOCK", block)
+    pick = random.Random(11)
+    sets = {}
+    for family in range(6):
+        base = list(range(100 * family, 100 * family + 30)) + list(range(10_000, 10_010))
+        for _ in range(12):
+            sets[len(sets)] = sorted({*pick.sample(base, pick.randrange(28, 41)), *pick.sample(range(20_000, 20_050), pick.randrange(4))})
+    groups = {i: i if i % 3 else 12 * (i // 12) for i in sets}
+    alike = lambda x, y: 4 * len(x & y) >= 3 * len(x | y)
+    want = {(i, j) for i in sets for j in sets if i < j and groups[i] != groups[j] and alike(set(sets[i]), set(sets[j]))}
+    tables = spark.createDataFrame(list(groups.items()), "id bigint, component bigint"), spark.createDataFrame(list(sets.items()), "id bigint, items array<bigint>")
+    pairs = [tuple(sorted(r)) for r in similar.rare_item_pairs(*tables, Fraction(3, 4), Scratch(spark, "test")).collect()]
+    assert want and want <= set(pairs) and len(pairs) == len(set(pairs))
+    assert all(groups[a] != groups[b] for a, b in pairs)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i + 1, i) for i in range(1, 60)] + [(1000, i) for i in range(1001, 1100)] + [(None, 3)]
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

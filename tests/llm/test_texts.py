@@ -6,10 +6,13 @@ All texts and conversations here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import struct
+from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -107,6 +110,61 @@ def test_radius_search_equals_brute_force(spark):
     assert got == {(f"{a:032x}", f"{b:032x}", (a ^ b).bit_count()) for a in base for b in near if (a ^ b).bit_count() <= 6}
 
 
+def test_near_prints_are_counted_for_the_rows_asked(spark):
+    pick = random.Random(14)
+    base = [pick.getrandbits(128) for _ in range(4)]
+    values = [b ^ sum(1 << i for i in pick.sample(range(128), k)) for b in base for k in (0, 0, 0, 2, 5, 9)]
+    docs = spark.createDataFrame([(i, f"{v:032x}") for i, v in enumerate(values)] + [(None, f"{base[0]:032x}")], "doc_id bigint, fingerprint string")
+    got = fingerprints.with_near_prints(docs, F.col("doc_id") % 5 == 0).collect()
+    assert len(got) == len(values) + 1
+    values.append(base[0])
+    for r in got:
+        asked = r.doc_id is not None and r.doc_id % 5 == 0
+        assert r.n_within_radius == (sum((values[r.doc_id] ^ v).bit_count() <= 6 for v in values) - 1 if asked else None)
+    assert fingerprints.with_near_prints(docs.limit(0), F.col("doc_id") % 5 == 0).collect() == []
+
+
+def test_votes_of_a_fingerprint_one_by_one():
+    pick = random.Random(15)
+    for size in (0, 1, 2, 50, 9000):
+        terms = [pick.getrandbits(64) for _ in range(size)]
+        terms += terms[: size // 3]
+        votes = [0.0] * 128
+        mask = 2**64 - 1
+        for term, times in Counter(terms).items():
+            halves = [term * 0xFF51AFD7ED558CCD & mask, (term ^ term >> 31) * 0xC4CEB9FE1A85EC53 & mask]
+            bits = "".join(f"{byte:08b}" for half in halves for byte in (half ^ half >> 32).to_bytes(8, "little"))
+            for i, bit in enumerate(bits):
+                votes[i] += (1 + math.log2(times)) * (1 if bit == "1" else -1)
+        got = "".join(f"{byte:08b}" for byte in fingerprints.simhash(np.array(terms, np.uint64)))
+        # A vote that is all but even may fall either way by rounding.
+        assert all(abs(v) < 0.01 or (v > 0) == (bit == "1") for v, bit in zip(votes, got))
+
+
+def test_distances_equal_counting_one_by_one(spark):
+    pick = random.Random(16)
+    texts = [" ".join(pick.choice(["the", "of", "Cat", "x9", "é", "a&b", "日本"]) for _ in range(pick.randrange(40, 90))) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, "en" if i % 2 else None) for i, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+
+    def kind(c: str) -> int:
+        tests = [c.islower(), c.isupper(), c.isalpha(), c.isdigit(), c.isspace(), c in "#*$%&|<>", True]
+        return tests.index(True)
+
+    def apart(own: Counter, whole: Counter) -> float:
+        share = lambda counts, x: counts[x] / counts.total()
+        part = lambda p, q: p * math.log2(2 * p / (p + q)) if p else 0.0
+        return math.sqrt(max(0.0, sum(part(share(own, x), share(whole, x)) + part(share(whole, x), share(own, x)) for x in whole) / 2))
+
+    for r in divergence.distribution_verdicts(docs).collect():
+        own = texts[r.doc_id]
+        if len(own.split()) < 50:
+            assert (r.class_distance, r.word_distance, r.kept) == (None, None, False)
+            continue
+        same = texts[r.doc_id % 2 :: 2]
+        assert r.class_distance == pytest.approx(apart(Counter(map(kind, own)), Counter(map(kind, "".join(same)))), abs=1e-6)
+        assert r.word_distance == pytest.approx(apart(Counter(own.lower().split()), Counter(" ".join(same).lower().split())), abs=1e-6)
+
+
 def test_distribution_rules(spark):
     pick = random.Random(6)
     common = ["the", "of", "and", "to", "in"]
@@ -139,6 +197,26 @@ def test_quality_scores_hold_out_and_shrink(spark):
     assert all(r.kept for r in quality.quality_scores(docs, labels.limit(0)).collect())
 
 
+def test_site_rates_equal_the_formula(spark):
+    pick = random.Random(17)
+    rows = [(f"h{i % 3}" if i % 7 else None, f"p{i % 4}", pick.random() * (1 + i % 3) / 3) for i in range(300)]
+    got = {(r.host, r.path): r.rate for r in quality.site_rates(spark.createDataFrame(rows, "host string, path string, evidence double"), ["host", "path"]).collect()}
+    overall = sum(r[2] for r in rows) / len(rows)
+    parents = {(): overall}
+    for depth in (1, 2):
+        sites = {}
+        for r in rows:
+            sites.setdefault(r[:depth], []).append(r[2])
+        spread = scale = 0.0
+        for site, found in sites.items():
+            chance = parents[site[:-1]] * (1 - parents[site[:-1]])
+            spread += len(found) * (sum(found) / len(found) - parents[site[:-1]]) ** 2 - chance
+            scale += len(found) * chance
+        strength = 1 / min(max(spread / scale, 1e-4), 0.5) - 1
+        parents |= {site: (sum(found) + strength * parents[site[:-1]]) / (len(found) + strength) for site, found in sites.items()}
+    assert got == {site: pytest.approx(rate) for site, rate in parents.items() if len(site) == 2}
+
+
 def test_raking_meets_every_marginal(spark):
     cells = spark.createDataFrame([("a", "x", 100.0), ("a", "y", 10.0), ("b", "x", 5.0), ("b", "y", 50.0)], "one string, two string, tokens double")
     shares = lambda **kw: spark.createDataFrame(list(kw.items()), "value string, share double")
