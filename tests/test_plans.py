@@ -62,3 +62,11 @@ def test_projection_prunes_columns(spark, sf0001):
 
     plan = _plan(sensors.frequent_exceeders(spark, sf0001))
     assert "ReadSchema: struct<sensor_id:string,pm10:double>" in plan
+
+
+def test_friends_of_friends_are_united_without_shuffling_pairs(spark):
+    from chisel.plans.graph import potential_friend_lists
+
+    edges = spark.createDataFrame([(0, i) for i in range(1, 40)], "user_a bigint, user_b bigint")
+    # The one exchange deals out lists of friends; the pairs are made behind it.
+    assert _plan(potential_friend_lists(edges)).count("Exchange ") == 1
