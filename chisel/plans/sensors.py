@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chisel.functions import format_result, utc_date
-from chisel.operators.aggregate import collect_arrays, group_summary, numeric_stats
+from chisel.operators.aggregate import collect_arrays, group_summary, numeric_stats, tasks_for
 from chisel.operators.ordering import bottom_k, number_rows, rows_at_max, top_k
 from chisel.operators.sequence import increasing_windows, medians_around
 
@@ -157,8 +157,9 @@ def reading_quality_counters(readings: DataFrame, limit: float = 50.0) -> DataFr
 
     The rows are shuffled once, on ``(sensor_id, ts)``: each key's rows and their
     distinct versions are counted where they arrive, and the per-key figures summed.
+    A task gets a bounded number of rows, so its memory does not grow with the table.
     """
-    per_key = readings.repartition("sensor_id", "ts").groupBy("sensor_id", "ts").agg(
+    per_key = readings.repartition(tasks_for(readings), "sensor_id", "ts").groupBy("sensor_id", "ts").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("zone", "pm10", "temperature")).alias("versions"),
         F.count_if(F.col("pm10").isNull()).alias("null_pm10"),

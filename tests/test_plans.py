@@ -7,6 +7,7 @@ import importlib
 import pkgutil
 
 import pytest
+from pyspark.sql import functions as F
 
 import chisel.jobs
 
@@ -70,3 +71,13 @@ def test_friends_of_friends_are_united_without_shuffling_pairs(spark):
     edges = spark.createDataFrame([(0, i) for i in range(1, 40)], "user_a bigint, user_b bigint")
     # The one exchange deals out lists of friends; the pairs are made behind it.
     assert _plan(potential_friend_lists(edges)).count("Exchange ") == 1
+
+
+@pytest.mark.parametrize("analysis", ["reading_quality_counters"])
+def test_rows_of_one_task_do_not_grow_with_the_readings(spark, analysis):
+    from chisel.plans import sensors
+
+    minutes = spark.range(5_000_000).select(
+        F.lit("s").alias("sensor_id"), F.lit("z").alias("zone"), F.timestamp_seconds(F.col("id") * 60).alias("ts"), F.lit(1.0).alias("pm10"), F.lit(1.0).alias("temperature")
+    )
+    assert ", 20), REPARTITION_BY_NUM" in _plan(getattr(sensors, analysis)(minutes))
