@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chisel.operators.aggregate import tasks_for
+
 
 def consecutive_runs(df: DataFrame, keys: Sequence[str], period: str, n: int, start: str = "start") -> DataFrame:
     """Start of every run of ``n`` adjacent integer periods present for a key.
@@ -55,7 +57,7 @@ def increasing_windows(
     spread = (
         df.where(F.col(value).isNotNull())
         .select(*keys, ts, value, micros.alias("_us"), home.alias("_home"), F.explode(buckets).alias("_bucket"))
-        .repartition(*keys, "_bucket")
+        .repartition(tasks_for(df), *keys, "_bucket")
         .groupBy(*keys, "_bucket", "_us", "_home", ts)
         .agg(F.max(value).alias(value))
     )
