@@ -73,7 +73,7 @@ def test_friends_of_friends_are_united_without_shuffling_pairs(spark):
     assert _plan(potential_friend_lists(edges)).count("Exchange ") == 1
 
 
-@pytest.mark.parametrize("analysis", ["reading_quality_counters", "rising_pm10_windows"])
+@pytest.mark.parametrize("analysis", ["reading_quality_counters", "rising_pm10_windows", "pm10_spikes"])
 def test_rows_of_one_task_do_not_grow_with_the_readings(spark, analysis):
     from chisel.plans import sensors
 
