@@ -109,19 +109,22 @@ def apply_table_function(
     schema: StructType | str,
     setup: Callable[[], object] | None = None,
     cleanup: Callable[[object], None] | None = None,
+    rows: int = 500,
 ) -> DataFrame:
     """Emit any number of rows per input row, with setup and cleanup per partition.
 
     ``setup`` runs once per partition before its first batch and its result is
     passed to every ``fn`` call; ``cleanup`` runs after the last batch, also
-    when ``fn`` fails.
+    when ``fn`` fails.  ``fn`` sees at most ``rows`` rows at a time, so a worker
+    holds the output of few rows only.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resource = setup() if setup else None
         try:
             for batch in batches:
-                yield fn(batch, resource)
+                for start in range(0, max(len(batch), 1), rows):
+                    yield fn(batch.iloc[start : start + rows].reset_index(drop=True), resource)
         finally:
             if cleanup:
                 cleanup(resource)

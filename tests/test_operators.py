@@ -107,3 +107,12 @@ def test_window_helpers_work_on_tables_too(spark):
     assert totals.sliding_rows(df, "ts", "1 hour", "30 minutes").count() == 6
     tumbling = totals.windowed_totals(df, "ts", "30 minutes", F.sum("v").alias("s"), keys=["k"])
     assert_same_rows(tumbling.select(F.col("w.start"), "k", "s"), [(t0, "s", 2), (t0 + dt.timedelta(minutes=30), "s", 1)])
+
+
+def test_table_function_sees_few_rows_at_a_time(spark):
+    from chisel.operators.udf import apply_table_function
+
+    sizes = lambda batch, _: batch.groupby(batch["id"] * 0)["id"].agg(n="count", total="sum")
+    got = apply_table_function(spark.range(0, 5000, 1, 2), sizes, "n long, total long", rows=300).collect()
+    assert max(r.n for r in got) == 300
+    assert sum(r.n for r in got) == 5000 and sum(r.total for r in got) == sum(range(5000))
