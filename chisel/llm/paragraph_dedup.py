@@ -12,15 +12,15 @@ up, which shows where the shared text begins and ends.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chisel.llm.components import components
-from chisel.llm.shingles import band_keys, circulant_minhashes, window_hashes, word_hashes
+from chisel.llm.shingles import circulant_minhashes, lowered_words, window_hashes, word_hashes, word_hashes_from
 from chisel.llm.similar import similar_links
 from chisel.workspace import Scratch
 
@@ -52,43 +52,58 @@ def _items(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return shingles[np.asarray(starts, np.int64)[:, None] + np.arange(_SIZE)]
 
 
-def paragraphs(text: Column | str) -> Column:
-    """A text's paragraphs as arrays: ``starts`` (first word), ``contents`` (hash) and ``keys`` (``BANDS`` for each)."""
+def paragraphs(docs: DataFrame) -> DataFrame:
+    """``id, start, content, key_0, ...``: the first word, a hash of the words and ``BANDS`` keys of each paragraph in ``docs (id, text)``."""
+    keys = [f"key_{band}" for band in range(BANDS)]
+    order = np.cumprod(np.full(_SIZE, 0x9E3779B97F4A7C15, np.uint64))
 
-    @F.pandas_udf("starts array<int>, contents array<bigint>, keys array<bigint>")
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        order = np.cumprod(np.full(_SIZE, 0x9E3779B97F4A7C15, np.uint64))
-        parts = (rows.iloc[at : at + _PART_ROWS] for rows in batches for at in range(0, len(rows), _PART_ROWS))
-        for texts in parts:
-            starts, items = [], [np.empty((0, _SIZE), np.uint64)]
-            for t in texts:
-                shingles = window_hashes(word_hashes(t), SHINGLE)
-                starts.append(paragraph_starts(shingles).astype(np.int32))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            starts, items = [np.empty(0, np.int64)], [np.empty((0, _SIZE), np.uint64)]
+            for text in part["text"].to_pylist():
+                shingles = window_hashes(word_hashes(text), SHINGLE)
+                starts.append(paragraph_starts(shingles))
                 if len(starts[-1]):
                     items.append(_items(shingles, starts[-1]))
             # Signatures of many texts at once: most texts have few paragraphs.
             rows = np.concatenate(items)
-            ends = np.cumsum([len(x) for x in starts])[:-1]
             contents = (rows * order).sum(axis=1, dtype=np.uint64).view(np.int64)
-            keys = band_keys(circulant_minhashes(rows, BANDS * ROWS), ROWS)
-            yield pd.DataFrame(
-                {"starts": starts, "contents": np.split(contents, ends), "keys": [x.ravel() for x in np.split(keys, ends)]}
-            )
+            # With one coordinate in a band, its 32 bits are the whole key.
+            bands = circulant_minhashes(rows, BANDS).view(np.int32)
+            ids = part["id"].take(pa.array(np.repeat(np.arange(len(part)), [len(x) for x in starts[1:]])))
+            columns = [ids, pa.array(np.concatenate(starts).astype(np.int32)), pa.array(contents), *(pa.array(k) for k in bands.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "start", "content", *keys])
 
-    return cut(text)
+    return docs.select("id", "text").mapInArrow(cut, f"id {_type(docs, 'id')}, start int, content bigint, {', '.join(f'{k} int' for k in keys)}")
 
 
-def _shingles_at(text: Column | str, starts: Column | str) -> Column:
-    @F.pandas_udf("array<array<bigint>>")
-    def build(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, places in batches:
-            found = []
-            for t, at in zip(texts, places):
-                items = _items(window_hashes(word_hashes(t), SHINGLE), at)
-                found.append([np.unique(x).view(np.int64) for x in items])
-            yield pd.Series(found)
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time."""
+    return (batch.slice(at, _PART_ROWS) for batch in batches for at in range(0, len(batch), _PART_ROWS))
 
-    return build(text, starts)
+
+def _type(df: DataFrame, column: str) -> str:
+    return df.schema[column].dataType.simpleString()
+
+
+def _shingles_at(docs: DataFrame) -> DataFrame:
+    """``id, items``: the distinct shingles of each paragraph that ``docs (text, wanted)`` lists as ``(content, start)``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            ends, wanted = part["wanted"].offsets.to_numpy(), part["wanted"].values
+            starts, rows = wanted.field("start").to_numpy(), [np.empty((0, _SIZE), np.uint64)]
+            for text, low, high in zip(part["text"].to_pylist(), ends, ends[1:]):
+                hashes, at = word_hashes_from(lowered_words(text), starts[low:high], PARAGRAPH)
+                rows.append(_items(window_hashes(hashes, SHINGLE), at))
+            items = np.sort(np.concatenate(rows).view(np.int64), axis=1)
+            first = np.ones(items.shape, bool)
+            np.not_equal(items[:, 1:], items[:, :-1], out=first[:, 1:])
+            offsets = np.concatenate([[0], np.cumsum(first.sum(axis=1))]).astype(np.int32)
+            contents = wanted.field("content").slice(ends[0], ends[-1] - ends[0])
+            yield pa.RecordBatch.from_arrays([contents, pa.ListArray.from_arrays(offsets, items[first])], ["id", "items"])
+
+    return docs.select("text", "wanted").mapInArrow(build, "id bigint, items array<bigint>")
 
 
 def _open_ends(marked: DataFrame) -> DataFrame:
@@ -100,40 +115,51 @@ def _open_ends(marked: DataFrame) -> DataFrame:
     """
     by_doc = Window.partitionBy("id").orderBy("start")
 
-    def neighbour(column: Column) -> Column:
-        distance = F.abs(column["start"] - F.col("start"))
-        return F.when((distance <= PLACES) & (column["kept"] == F.col("kept")), F.struct(column["content"].alias("content"), distance.alias("distance")))
+    def neighbour(shift: Callable[[str], Column]) -> Column:
+        """One number for the content of the paragraph before or after and its distance."""
+        start, content, kept = (shift(c).over(by_doc) for c in ("start", "content", "kept"))
+        distance = F.abs(start - F.col("start"))
+        return F.when((distance <= PLACES) & (kept == F.col("kept")), F.xxhash64(content, distance))
 
-    own = F.struct("content", "start", "kept")
-    sides = marked.withColumn("previous", F.lag(own).over(by_doc)).withColumn("next", F.lead(own).over(by_doc))
-    sides = sides.select("id", "start", "cluster", "content", neighbour(F.col("previous")).alias("previous"), neighbour(F.col("next")).alias("next"))
+    sides = marked.select("id", "start", "cluster", "content", neighbour(F.lag).alias("previous"), neighbour(F.lead).alias("next"))
     differs = lambda side: (F.count(side) < F.count(F.lit(1))) | (F.min(side) != F.max(side))
     contents = sides.groupBy("content").agg(differs("previous").alias("before"), differs("next").alias("after"))
     return sides.join(contents.where("before OR after"), "content").select("id", "start", "cluster", "before", "after")
 
 
-def _windows_near(text: Column | str, ends: str) -> Column:
-    """Places less than ``PLACES`` from a start on its open sides, a hash of the ``PARAGRAPH`` words at each, and the closest start's cluster."""
+def _windows_near(docs: DataFrame) -> DataFrame:
+    """``id, place, window, cluster`` for places less than ``PLACES`` from a start on its open sides.
 
-    @F.pandas_udf("place array<int>, window array<bigint>, cluster array<bigint>")
-    def build(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        steps = np.arange(1 - PLACES, PLACES)
-        for columns in batches:
-            rows = []
-            for t, at, cluster, before, after in zip(*columns):
-                windows = window_hashes(word_hashes(t), PARAGRAPH)
-                order = np.argsort(at)
-                wanted = ((steps <= 0) | after[order, None]) & ((steps >= 0) | before[order, None])
-                at, cluster = at[order], cluster[order]
+    ``docs (id, text, at)`` lists the starts and their open sides; ``window`` is a hash
+    of the ``PARAGRAPH`` words at a place, ``cluster`` that of the closest start.
+    """
+    steps = np.arange(1 - PLACES, PLACES)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches):
+            ends, ats = part["at"].offsets.to_numpy(), part["at"].values
+            fields = [ats.field(c).to_numpy(zero_copy_only=False) for c in ("start", "cluster", "before", "after")]
+            places, windows, clusters = [], [], []
+            for text, low, high in zip(part["text"].to_pylist(), ends, ends[1:]):
+                order = low + np.argsort(fields[0][low:high])
+                at, cluster, before, after = (x[order] for x in fields)
+                wanted = ((steps <= 0) | after[:, None]) & ((steps >= 0) | before[:, None])
                 near = np.unique((at[:, None] + steps)[wanted])
-                near = near[(near >= 0) & (near < len(windows))]
+                words = lowered_words(text)
+                near = near[(near >= 0) & (near <= len(words) - PARAGRAPH)]
                 right = np.searchsorted(at, near).clip(max=len(at) - 1)
                 left = (right - 1).clip(min=0)
                 closest = np.where(np.abs(at[right] - near) <= np.abs(at[left] - near), right, left)
-                rows.append((near.astype(np.int32), windows[near].view(np.int64), cluster[closest]))
-            yield pd.DataFrame(rows, columns=["place", "window", "cluster"])
+                hashes, among = word_hashes_from(words, near, PARAGRAPH)
+                places.append(near.astype(np.int32))
+                windows.append(window_hashes(hashes, PARAGRAPH)[among].view(np.int64))
+                clusters.append(cluster[closest])
+            if places:
+                ids = part["id"].take(pa.array(np.repeat(np.arange(len(part)), [len(x) for x in places])))
+                columns = [ids, *(pa.array(np.concatenate(x)) for x in (places, windows, clusters))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "place", "window", "cluster"])
 
-    return build(text, *[F.col(f"{ends}.{c}") for c in ("start", "cluster", "before", "after")])
+    return docs.select("id", "text", "at").mapInArrow(build, f"id {_type(docs, 'id')}, place int, window bigint, cluster bigint")
 
 
 def _shared_windows(plain: DataFrame, marked: DataFrame, scratch: Scratch) -> DataFrame:
@@ -143,8 +169,7 @@ def _shared_windows(plain: DataFrame, marked: DataFrame, scratch: Scratch) -> Da
     either end, so these windows cover the shared words whole.
     """
     by_doc = _open_ends(marked).groupBy("id").agg(F.collect_list(F.struct("start", "cluster", "before", "after")).alias("at"))
-    near = plain.join(by_doc, "id").select("id", _windows_near("text", "at").alias("near"))
-    windows = scratch.store(near.select("id", F.inline(F.arrays_zip("near.place", "near.window", "near.cluster"))), "windows")
+    windows = scratch.store(_windows_near(plain.join(by_doc, "id")), "windows")
     shared = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("cluster").alias("cluster"))
     return (
         windows.select("id", "place", "window")
@@ -169,13 +194,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
     plain = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     # Each table goes once those made from it are stored: together they would take several times the room of the texts.
     scratch = Scratch(docs.sparkSession, "passages")
-    cut = scratch.store(plain.select("id", paragraphs("text").alias("p")).select("id", "p.*").where(F.size("starts") > 0), "paragraphs")
-    places = cut.select("id", "starts", "contents", F.posexplode("keys").alias("i", "key"))
-    index = F.floor(F.col("i") / BANDS).cast("int")
-    places = places.select("key", "id", F.get("starts", index).alias("start"), F.get("contents", index).alias("content"))
-    shared = cut.select("id", F.explode("keys").alias("key")).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    cut = scratch.store(paragraphs(plain), "paragraphs")
+    # Each band has keys of its own.
+    key = F.explode(F.array(*[F.shiftleft(F.lit(band).cast("long"), 32) + F.col(f"key_{band}") for band in range(BANDS)])).alias("key")
+    shared = cut.select("id", key).groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     shared = scratch.store(shared.where("low < high").select("key"), "shared")
-    hits = scratch.store(places.join(shared, "key"), "hits")
+    hits = scratch.store(cut.select(key, "id", "start", "content").join(shared, "key"), "hits")
     scratch.drop("paragraphs")
     scratch.drop("shared")
 
@@ -184,12 +208,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text
         first = hits.groupBy("content").agg(F.min(F.struct("id", "start")).alias("at"))
         first = first.join(contents.select(F.col("id").alias("content")), "content", "left_semi")
         by_doc = first.groupBy("at.id").agg(F.collect_list(F.struct("content", "at.start")).alias("wanted"))
-        return (
-            plain.join(by_doc, "id")
-            .select("wanted.content", _shingles_at("text", "wanted.start").alias("items"))
-            .select(F.inline(F.arrays_zip("content", "items")))
-            .select(F.col("content").alias("id"), "items")
-        )
+        return _shingles_at(plain.join(by_doc, "id"))
 
     links = similar_links(hits.select("key", F.col("content").alias("id")).distinct(), sets_of, similarity)
     found = hits.select("id", "start", "content").distinct().join(components(links).withColumnRenamed("id", "content"), "content", "left")

@@ -6,6 +6,9 @@ helpers work on one text at a time inside a task.
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable
+
 import numpy as np
 import xxhash
 
@@ -34,8 +37,25 @@ def lowered_words(text: str | None) -> list[bytes]:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """The hash of each word of a text, for callers that meet most words once; equal to those of ``WordHashes``."""
-    words = lowered_words(text)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return _hashes(lowered_words(text))
+
+
+def _hashes(words: Iterable[bytes]) -> np.ndarray:
+    # Digests are big-endian; joining them is quicker than making a Python integer of each.
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), ">u8").astype(np.uint64)
+
+
+def word_hashes_from(words: list[bytes], starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the ``size`` words from each start on, each word once and in order, and where the starts are among them.
+
+    Words that no start reaches are not hashed.
+    """
+    bounds = np.zeros(len(words) + 1, np.int64)
+    bounds[starts] += 1
+    bounds[starts + size] -= 1
+    reached = np.cumsum(bounds[:-1]) > 0
+    wanted = itertools.compress(words, reached.tobytes())
+    return _hashes(wanted), (np.cumsum(reached) - 1)[starts]
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

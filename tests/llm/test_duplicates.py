@@ -11,12 +11,12 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from chisel.llm import similar
+from chisel.llm import paragraph_dedup, similar
 from chisel.llm.components import components
 from chisel.llm.line_dedup import without_repeated_lines
 from chisel.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from chisel.llm.paragraph_dedup import BANDS, PARAGRAPH, PLACES, ROWS, SHINGLE, paragraph_starts, repeated_passages
-from chisel.llm.shingles import band_keys, circulant_minhashes
+from chisel.llm.shingles import band_keys, circulant_minhashes, word_hashes, word_hashes_from
 from chisel.workspace import Scratch
 
 DOCS = "doc_id bigint, text string, kept string"
@@ -219,6 +219,35 @@ def test_passages_are_covered_from_the_first_word_to_the_last(spark):
         assert gone <= words(doc_id, False) <= (around(gone) if gone else gone)
 
 
+def test_each_text_is_cut_into_paragraphs_once(spark, monkeypatch):
+    cuts = spark.sparkContext.accumulator(0)
+
+    def counted(shingles):
+        cuts.add(1)
+        return paragraph_starts(shingles)
+
+    monkeypatch.setattr(paragraph_dedup, "paragraph_starts", counted)
+    shared = prose(50, 60)
+    rows = [(i, " ".join(shared + prose(60_000 + i, 40)), "x") for i in range(7)]
+    assert {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, DOCS)).collect()} == set(range(7))
+    assert cuts.value == 7
+
+
+def test_rows_that_repeat_a_document_change_no_passage(spark):
+    shared = prose(51, 90)
+    rows = [(i, " ".join(prose(70_000 + i, 30) + shared[: 60 + 10 * i] + prose(80_000 + i, 40)), "x") for i in range(4)]
+    once, twice = (sorted(map(tuple, repeated_passages(spark.createDataFrame(x, DOCS)).collect())) for x in (rows, rows + rows))
+    assert once and once == twice
+
+
+def test_words_are_hashed_only_where_a_start_reaches():
+    words = prose(52, 100)
+    every = word_hashes(" ".join(words))
+    hashes, at = word_hashes_from([w.encode() for w in words], np.array([40, 3, 45]), 10)
+    assert hashes.tolist() == [*every[3:13], *every[40:55]]
+    assert at.tolist() == [10, 0, 15]
+
+
 def test_bands_miss_less_than_one_in_a_hundred_similar_paragraphs():
     pick = np.random.default_rng(8)
     items = lambda n: pick.integers(0, 2**64, (20_000, n), dtype=np.uint64)
